@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from shortsight.functions.columns import col_of
 
 
-def tiebreak_order(df: DataFrame, exclude: Sequence[str] = ()) -> list[Column]:
-    """Ascending order over the remaining orderable columns, so ties resolve the
-    same way on every run and every engine."""
+def tiebreak_order(df: DataFrame, exclude: Sequence[str] = (), descending: bool = False) -> list[Column]:
+    """Order over the remaining orderable columns, so ties resolve the same way on
+    every run and every engine. NULLs always sort last."""
     out = []
     for f in df.schema.fields:
         if f.name in exclude:
             continue
         if f.dataType.typeName() in ("map", "array", "struct", "binary", "variant"):
             continue
-        out.append(F.col(f.name).asc_nulls_last())
+        c = F.col(f.name)
+        out.append(c.desc_nulls_last() if descending else c.asc_nulls_last())
     return out
 
 

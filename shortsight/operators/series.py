@@ -25,10 +25,9 @@ def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     a NULL on either side gives NULL, date gaps are ignored."""
     w = _window(keys, order)
     is_first = F.lag(F.lit(1)).over(w).isNull()
-    out = df
-    for m in metrics:
-        out = out.withColumn(m, F.when(is_first, F.col(m)).otherwise(F.col(m) - F.lag(m).over(w)))
-    return out
+    deltas = {m: F.when(is_first, F.col(m)).otherwise(F.col(m) - F.lag(m).over(w)) for m in metrics}
+    # One projection, so every delta is taken over the same (original) ordering.
+    return df.select(*[deltas[c].alias(c) if c in deltas else F.col(c) for c in df.columns])
 
 
 def reported_or_derived_delta(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -43,10 +42,8 @@ def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  metrics: dict[str, str]) -> DataFrame:
     """Carries the last non-NULL value forward, per metric (``{source: output}``)."""
     w = _window(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = df
-    for src, dst in metrics.items():
-        out = out.withColumn(dst, F.last(F.col(src), ignorenulls=True).over(w))
-    return out
+    return df.select("*", *[F.last(F.col(src), ignorenulls=True).over(w).alias(dst)
+                            for src, dst in metrics.items()])
 
 
 def previous_observation(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
@@ -58,12 +55,11 @@ def previous_observation(df: DataFrame, keys: Sequence[str], order: Sequence[Col
     value is the maximum of those dates. All metrics share one sort and one window.
     """
     w = _window(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    out = df
+    added = []
     for m in metrics:
-        out = (out.withColumn(f"{m}{value_suffix}", F.last(F.col(m), ignorenulls=True).over(w))
-                  .withColumn(f"{m}{date_suffix}",
-                              F.max(F.when(F.col(m).isNotNull(), F.col(date_col))).over(w)))
-    return out
+        added += [F.last(F.col(m), ignorenulls=True).over(w).alias(f"{m}{value_suffix}"),
+                  F.max(F.when(F.col(m).isNotNull(), F.col(date_col))).over(w).alias(f"{m}{date_suffix}")]
+    return df.select("*", *added)
 
 
 def counter_gain(value: str | Column, previous: str | Column) -> Column:

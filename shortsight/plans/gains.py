@@ -313,3 +313,29 @@ def run_cross_platform_views(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_unmapped_series_report(spark: SparkSession, source_dir: str) -> DataFrame:
     catalog, pds = _catalog_and_pds(spark, source_dir)
     return unmapped_series_report(pds, catalog)
+
+
+def source_video_reuse(dimension: DataFrame, cross_views: DataFrame) -> DataFrame:
+    """Clips cut, clips published, brands and latest views per long source video.
+
+    A few source videos are very common; the grouped counts and the distinct
+    brand count are combined map-side, so a hot source video costs one partial
+    row per map task.
+    """
+    clips = dimension.where(F.col("source_video_id").isNotNull()).select(
+        "generated_video_id", "source_video_id", "publish_status", "brand_id")
+    views = cross_views.select("generated_video_id", F.col("total_views").alias("_views"))
+    joined = clips.join(views, "generated_video_id", "left")
+    return joined.groupBy("source_video_id").agg(
+        F.count(F.lit(1)).alias("clips"),
+        F.count(F.when(F.col("publish_status") == "published", 1)).alias("published_clips"),
+        F.count_distinct("brand_id").alias("brands"),
+        F.coalesce(F.sum("_views"), F.lit(0)).cast("long").alias("total_views"),
+        F.max("_views").alias("best_clip_views"))
+
+
+def run_source_video_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+    videos, snaps = load(spark, source_dir, "generated_videos", "video_snapshots")
+    dimension = video_dimension(videos)
+    catalog = published_platform_catalog(dimension)
+    return source_video_reuse(dimension, cross_platform_views(catalog, pacific_daily_snapshots(snaps)))
