@@ -29,7 +29,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.driver.memory", "8g")
+               .config("spark.driver.memory", "8g").config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
