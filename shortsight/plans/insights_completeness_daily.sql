@@ -1,6 +1,6 @@
 -- Share of complete, partial and pending clip-days per brand and day.
 WITH dim AS (
-    SELECT * FROM (
+    SELECT * EXCLUDE (rn) FROM (
         SELECT id AS generated_video_id, *,
                row_number() OVER (
                    PARTITION BY id
