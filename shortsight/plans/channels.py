@@ -21,9 +21,11 @@ GROWTH_COLUMNS = [
 CONTENT_TYPE_COLUMNS = ["brand_id", "owner_user_id", "channel_id", "metric_date", *CONTENT_TYPES,
                         "effective_at"]
 
-# Reading order of the growth table: newest day first, then platform and channel name.
-GROWTH_READ_ORDER = [F.col("snapshot_date").desc_nulls_first(), F.col("channel_type").asc_nulls_last(),
-                     F.col("channel_name").asc_nulls_last()]
+
+def growth_read_order() -> list:
+    """Reading order of the growth table: newest day first, then platform and channel name."""
+    return [F.col("snapshot_date").desc_nulls_first(), F.col("channel_type").asc_nulls_last(),
+            F.col("channel_name").asc_nulls_last()]
 
 
 def channel_daily_growth(subscribers: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def channel_daily_growth(subscribers: DataFrame) -> DataFrame:
 
 def order_growth_feed(growth: DataFrame) -> DataFrame:
     """The reading order of the growth table (a range-partitioned global sort)."""
-    return growth.orderBy(*GROWTH_READ_ORDER)
+    return growth.orderBy(*growth_read_order())
 
 
 def channel_growth_weekly(growth: DataFrame) -> DataFrame:

@@ -40,8 +40,9 @@ def match_rules() -> list[MatchRule]:
     ]
 
 
-# Within a priority: the most recently updated clip version (NULL last), then the lowest id.
-CANDIDATE_RECENCY = [F.col("updated_at").desc_nulls_last(), F.col("generated_video_id").asc()]
+def candidate_recency() -> list:
+    """Within a priority: the most recently updated clip version (NULL last), then the lowest id."""
+    return [F.col("updated_at").desc_nulls_last(), F.col("generated_video_id").asc()]
 
 
 def current_comments(comments: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def current_comments(comments: DataFrame) -> DataFrame:
 
 def matched_comments(comments: DataFrame, dimension: DataFrame) -> DataFrame:
     """Current comments with the winning clip version as struct ``clip``."""
-    return best_match(current_comments(comments), dimension, match_rules(), CANDIDATE_RECENCY,
+    return best_match(current_comments(comments), dimension, match_rules(), candidate_recency(),
                       CANDIDATE_PAYLOAD, out="clip", priority_out="match_priority")
 
 

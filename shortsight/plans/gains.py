@@ -36,11 +36,12 @@ GAINS_COLUMNS = [
     "has_snapshot", "stats_source", "effective_at",
 ]
 
-# Newest collection of a Pacific day: latest effective_at (NULL last), then latest
-# snapshot_date (NULL first); remaining ties take the greatest counters.
-PDS_ORDER = [F.col("effective_at").desc_nulls_last(), F.col("snapshot_date").desc_nulls_first(),
-             F.col("lifetime_views").desc_nulls_last(), F.col("lifetime_likes").desc_nulls_last(),
-             F.col("lifetime_comments").desc_nulls_last(), F.col("stats_source").desc_nulls_last()]
+def pds_order() -> list:
+    """Newest collection of a Pacific day: latest effective_at (NULL last), then latest
+    snapshot_date (NULL first); remaining ties take the greatest counters."""
+    return [F.col("effective_at").desc_nulls_last(), F.col("snapshot_date").desc_nulls_first(),
+            F.col("lifetime_views").desc_nulls_last(), F.col("lifetime_likes").desc_nulls_last(),
+            F.col("lifetime_comments").desc_nulls_last(), F.col("stats_source").desc_nulls_last()]
 
 
 def pacific_daily_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def pacific_daily_snapshots(snapshots: DataFrame) -> DataFrame:
                              F.col("likes").alias("lifetime_likes"),
                              F.col("comments").alias("lifetime_comments"), "stats_source"))
     latest = latest_per_key(rows, ["brand_id", "platform", "platform_video_id", "metric_date"],
-                            PDS_ORDER, tiebreak=False)
+                            pds_order(), tiebreak=False)
     return latest.select(*PDS_COLUMNS)
 
 

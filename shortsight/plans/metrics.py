@@ -7,33 +7,36 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shortsight.functions.columns import add_engagement, instagram_views, safe_ratio
 from shortsight.operators.series import counter_deltas
 from shortsight.operators.state import PartitionedTable, incremental_slice
 from shortsight.plans.common import load, write_table
 from shortsight.session import new_run_folder
+from shortsight.sources.schemas import struct_of
 
 METRIC_COLUMNS = [
     "snapshot_date", "brand_id", "channel_type", "video_id", "impressions", "views", "comments",
     "likes", "shares", "reach", "saved", "stats_source", "primary_exposure", "engagement_count",
     "engagement_rate",
 ]
-METRICS_SCHEMA = StructType.fromDDL(
-    "snapshot_date date, brand_id string, channel_type string, video_id string, "
-    "impressions bigint, views bigint, comments bigint, likes bigint, shares bigint, "
-    "reach bigint, saved bigint, stats_source string, primary_exposure bigint, "
-    "engagement_count bigint, engagement_rate double")
+METRICS_SCHEMA = struct_of([
+    ("snapshot_date", "date"), ("brand_id", "string"), ("channel_type", "string"),
+    ("video_id", "string"), ("impressions", "bigint"), ("views", "bigint"),
+    ("comments", "bigint"), ("likes", "bigint"), ("shares", "bigint"), ("reach", "bigint"),
+    ("saved", "bigint"), ("stats_source", "string"), ("primary_exposure", "bigint"),
+    ("engagement_count", "bigint"), ("engagement_rate", "double")
+])
 METRICS_KEY = ["snapshot_date", "brand_id", "channel_type", "video_id"]
 SERIES_KEY = ["brand_id", "channel_type", "video_id"]
 DELTA_METRICS = ["views", "likes", "comments", "shares", "reach", "saved"]
 DELTA_COLUMNS = ["snapshot_date", "brand_id", "channel_type", "video_id", *DELTA_METRICS]
 LIFECYCLE_COLUMNS = ["video_id", "snapshot_date", "publish_date", "days_since_publish",
                      "daily_views", "brand_id"]
-LIFECYCLE_SCHEMA = StructType.fromDDL(
-    "video_id string, snapshot_date date, publish_date date, days_since_publish int, "
-    "daily_views bigint, brand_id string")
+LIFECYCLE_SCHEMA = struct_of([
+    ("video_id", "string"), ("snapshot_date", "date"), ("publish_date", "date"),
+    ("days_since_publish", "int"), ("daily_views", "bigint"), ("brand_id", "string")
+])
 LIFECYCLE_KEY = ["video_id", "snapshot_date"]
 DEFAULT_CUTOFF = dt.date(2026, 2, 15)
 

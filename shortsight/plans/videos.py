@@ -43,7 +43,10 @@ CATALOG_COLUMNS = [
     "canonical_publish_date",
 ]
 
-NEWEST_VERSION = [F.col("updated_at").desc_nulls_last(), F.col("created_at").desc_nulls_last()]
+
+def newest_version() -> list:
+    """Newest clip version first: latest updated_at, then created_at, NULLs last."""
+    return [F.col("updated_at").desc_nulls_last(), F.col("created_at").desc_nulls_last()]
 
 
 def current_versions(videos: DataFrame, columns: list[str], extra: list[str] = ()) -> DataFrame:
@@ -54,7 +57,7 @@ def current_versions(videos: DataFrame, columns: list[str], extra: list[str] = (
     """
     raw_cols = ["id" if c == "generated_video_id" else c for c in columns]
     picked = videos.where(F.col("id").isNotNull()).select(*dict.fromkeys([*raw_cols, *extra]))
-    order = NEWEST_VERSION + [F.col(c).asc_nulls_last() for c in raw_cols if c != "id"]
+    order = newest_version() + [F.col(c).asc_nulls_last() for c in raw_cols if c != "id"]
     latest = latest_per_key(picked, ["id"], order, tiebreak=False)
     return latest.withColumnRenamed("id", "generated_video_id").select(*columns, *extra)
 

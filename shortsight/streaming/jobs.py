@@ -13,7 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from shortsight.sources.schemas import struct_of
 
 from shortsight.functions.columns import instagram_views, pacific_date, parse_iso_timestamp
 from shortsight.functions.labels import CONTENT_TYPES, PLATFORMS
@@ -150,16 +151,21 @@ def content_type_stream_upsert(stream: DataFrame, kept: KeyedLogSink, mart: Keye
 
 # ---------------------------------------------------------------- sink schemas
 
-PDS_SCHEMA = StructType.fromDDL(
-    "brand_id string, platform string, platform_video_id string, metric_date date, "
-    "effective_at timestamp_ntz, lifetime_views bigint, lifetime_likes bigint, "
-    "lifetime_comments bigint, stats_source string")
-KEPT_CONTENT_SCHEMA = StructType.fromDDL(
-    "brand_id string, metric_date date, _type string, owner_user_id string, channel_id string, "
-    "views bigint, fetched_at timestamp")
-CONTENT_MART_SCHEMA = StructType.fromDDL(
-    "brand_id string, owner_user_id string, channel_id string, metric_date date, "
-    "shorts_views bigint, vod_views bigint, live_views bigint, effective_at timestamp")
+PDS_SCHEMA = struct_of([
+    ("brand_id", "string"), ("platform", "string"), ("platform_video_id", "string"),
+    ("metric_date", "date"), ("effective_at", "timestamp_ntz"), ("lifetime_views", "bigint"),
+    ("lifetime_likes", "bigint"), ("lifetime_comments", "bigint"), ("stats_source", "string")
+])
+KEPT_CONTENT_SCHEMA = struct_of([
+    ("brand_id", "string"), ("metric_date", "date"), ("_type", "string"),
+    ("owner_user_id", "string"), ("channel_id", "string"), ("views", "bigint"),
+    ("fetched_at", "timestamp")
+])
+CONTENT_MART_SCHEMA = struct_of([
+    ("brand_id", "string"), ("owner_user_id", "string"), ("channel_id", "string"),
+    ("metric_date", "date"), ("shorts_views", "bigint"), ("vod_views", "bigint"),
+    ("live_views", "bigint"), ("effective_at", "timestamp")
+])
 
 
 # ---------------------------------------------------------------- jobs
