@@ -84,9 +84,14 @@ class PartitionedTable:
         df = _read_or_none(self.spark, self.path, self.schema)
         return None if df is None else df.select(*self.schema.fieldNames())
 
+    def _balanced(self, df: DataFrame) -> DataFrame:
+        # A rebalance on the partition column gives each date few files, and adaptive
+        # execution splits a date that is too large for one task.
+        return df.select(*self.schema.fieldNames()).hint("rebalance", self.partition_col)
+
     def replace(self, df: DataFrame) -> None:
         """Writes the whole table."""
-        (df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        (self._balanced(df).write.mode("overwrite")
            .partitionBy(self.partition_col).parquet(self.path))
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], staging: str) -> None:
@@ -109,7 +114,7 @@ class PartitionedTable:
         merged = upsert_by_key(current.where(touched_filter), batch, keys)
         merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(self.schema).parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (self._balanced(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(self.partition_col).parquet(self.path))
 
 

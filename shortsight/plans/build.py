@@ -65,17 +65,19 @@ def hourly_build(spark: SparkSession, source_dir: str, state_dir: str | None = N
             youtube.youtube_insights_daily(raw["yt_video_retention"], raw["yt_traffic_sources"], dim)),
         "short_daily_gains": table(
             "short_daily_gains",
-            gains.short_daily_gains(catalog, pds, gains.instagram_permalinks(raw["instagram_queue"]))),
+            gains.short_daily_gains(catalog, pds, gains.instagram_permalinks(raw["instagram_queue"]),
+                                    gains.collection_bounds(raw["video_snapshots"]))),
         "video_performance_summary": table(
             "video_performance_summary",
             youtube.video_performance_summary(raw["generated_videos"], met, raw["yt_traffic_sources"],
                                               raw["yt_video_retention"])),
         "social_comment_feed": table(
             "social_comment_feed", comments.social_comment_feed(raw["social_comments"], dim)),
+        "_observed_daily_gains": observed,
     }
 
     # 3. every check on the freshly written marts; a failing check does not stop the others
-    found = checks.all_checks(marts, observed, raw["yt_traffic_sources"], raw["yt_video_retention"])
+    found = checks.all_checks(marts, raw["yt_traffic_sources"], raw["yt_video_retention"])
     return checks.check_report(found)
 
 

@@ -187,29 +187,40 @@ CHECKS = (
 )
 
 
-def all_checks(marts: Mapping[str, DataFrame], observed: DataFrame, traffic: DataFrame,
-               retention: DataFrame) -> dict[str, DataFrame]:
-    """Every check, by name, over the given marts and raw inputs."""
+def check_builders(marts: Mapping[str, DataFrame], traffic: DataFrame, retention: DataFrame) -> dict:
+    """Every check, by name, as a function that plans it over the given inputs.
+
+    ``marts`` also holds the observed gains under ``_observed_daily_gains``.
+    """
+    def observed() -> DataFrame:
+        return marts["_observed_daily_gains"]
+
     return {
-        "mart_not_null_check": mart_not_null_check(marts),
-        "gains_unique_check": gains_unique_check(observed),
-        "insights_unique_check": insights_unique_check(marts["youtube_insights_daily"]),
-        "deltas_unique_check": deltas_unique_check(marts["video_daily_deltas"]),
-        "column_unique_check": column_unique_check(marts),
-        "accepted_values_check": accepted_values_check(marts),
-        "gains_nonnegative_check": gains_nonnegative_check(observed),
-        "engagement_rate_range_check": engagement_rate_range_check(marts["video_daily_metrics"]),
-        "gains_reconcile_check": gains_reconcile_check(gains.gains_metric_long(observed)),
-        "insights_traffic_reconcile_check": insights_traffic_reconcile_check(
+        "mart_not_null_check": lambda: mart_not_null_check(marts),
+        "gains_unique_check": lambda: gains_unique_check(observed()),
+        "insights_unique_check": lambda: insights_unique_check(marts["youtube_insights_daily"]),
+        "deltas_unique_check": lambda: deltas_unique_check(marts["video_daily_deltas"]),
+        "column_unique_check": lambda: column_unique_check(marts),
+        "accepted_values_check": lambda: accepted_values_check(marts),
+        "gains_nonnegative_check": lambda: gains_nonnegative_check(observed()),
+        "engagement_rate_range_check": lambda: engagement_rate_range_check(marts["video_daily_metrics"]),
+        "gains_reconcile_check": lambda: gains_reconcile_check(gains.gains_metric_long(observed())),
+        "insights_traffic_reconcile_check": lambda: insights_traffic_reconcile_check(
             marts["youtube_insights_daily"]),
-        "summary_traffic_reconcile_check": summary_traffic_reconcile_check(
+        "summary_traffic_reconcile_check": lambda: summary_traffic_reconcile_check(
             marts["video_performance_summary"], traffic),
-        "content_type_daily_check": content_type_daily_check(marts["brand_content_type_daily"]),
-        "weighted_retention_check": weighted_retention_check(marts["video_performance_summary"],
-                                                             retention),
+        "content_type_daily_check": lambda: content_type_daily_check(marts["brand_content_type_daily"]),
+        "weighted_retention_check": lambda: weighted_retention_check(marts["video_performance_summary"],
+                                                                     retention),
     }
 
 
+def all_checks(marts: Mapping[str, DataFrame], traffic: DataFrame,
+               retention: DataFrame) -> dict[str, DataFrame]:
+    """Every check, by name, over the given marts and raw inputs."""
+    return {name: build() for name, build in check_builders(marts, traffic, retention).items()}
+
+
 def check_report(checks: Mapping[str, DataFrame]) -> DataFrame:
     """(check_name, failing_rows, passed), one row per check, as one lazy union."""
     rows = [c.agg(F.count(F.lit(1)).alias("failing_rows"))
@@ -219,36 +230,56 @@ def check_report(checks: Mapping[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- planned marts
 
-def plan_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Full builds of every mart, planned but not written."""
-    raw = {n: read_source(spark, n, source_dir) for n in TABLES}
-    dim = videos.video_dimension(raw["generated_videos"])
-    met = metrics.daily_metrics(raw["video_snapshots"])
-    deltas = metrics.daily_deltas(met)
-    catalog = videos.published_platform_catalog(dim)
-    pds = gains.pacific_daily_snapshots(raw["video_snapshots"])
-    return {
-        "video_dimension": dim,
-        "video_daily_metrics": met,
-        "video_daily_deltas": deltas,
-        "video_lifecycle": metrics.lifecycle_rows(deltas, raw["generated_videos"]),
-        "channel_daily_growth": channels.channel_daily_growth(raw["channel_subscribers"]),
-        "brand_content_type_daily": channels.brand_content_type_daily(raw["yt_content_types"]),
-        "youtube_insights_daily": youtube.youtube_insights_daily(
-            raw["yt_video_retention"], raw["yt_traffic_sources"], dim),
-        "short_daily_gains": gains.short_daily_gains(
-            catalog, pds, gains.instagram_permalinks(raw["instagram_queue"])),
-        "video_performance_summary": youtube.video_performance_summary(
-            raw["generated_videos"], met, raw["yt_traffic_sources"], raw["yt_video_retention"]),
-        "social_comment_feed": comments.social_comment_feed(raw["social_comments"], dim),
-        "_observed_daily_gains": gains.observed_daily_gains(catalog, pds),
-    }
+class PlannedMarts(Mapping):
+    """Full builds of the marts, each planned only when first used."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.raw = {n: read_source(spark, n, source_dir) for n in TABLES}
+        self._built: dict[str, DataFrame] = {}
+        r = self.raw
+        self._plans = {
+            "video_dimension": lambda: videos.video_dimension(r["generated_videos"]),
+            "video_daily_metrics": lambda: metrics.daily_metrics(r["video_snapshots"]),
+            "video_daily_deltas": lambda: metrics.daily_deltas(self["video_daily_metrics"]),
+            "video_lifecycle": lambda: metrics.lifecycle_rows(self["video_daily_deltas"], r["generated_videos"]),
+            "channel_daily_growth": lambda: channels.channel_daily_growth(r["channel_subscribers"]),
+            "brand_content_type_daily": lambda: channels.brand_content_type_daily(r["yt_content_types"]),
+            "youtube_insights_daily": lambda: youtube.youtube_insights_daily(
+                r["yt_video_retention"], r["yt_traffic_sources"], self["video_dimension"]),
+            "short_daily_gains": lambda: gains.short_daily_gains(
+                self["_catalog"], self["_pds"], gains.instagram_permalinks(r["instagram_queue"]),
+                gains.collection_bounds(r["video_snapshots"])),
+            "video_performance_summary": lambda: youtube.video_performance_summary(
+                r["generated_videos"], self["video_daily_metrics"], r["yt_traffic_sources"],
+                r["yt_video_retention"]),
+            "social_comment_feed": lambda: comments.social_comment_feed(r["social_comments"],
+                                                                        self["video_dimension"]),
+            "_catalog": lambda: videos.published_platform_catalog(self["video_dimension"]),
+            "_pds": lambda: gains.pacific_daily_snapshots(r["video_snapshots"]),
+            "_observed_daily_gains": lambda: gains.observed_daily_gains(self["_catalog"], self["_pds"]),
+        }
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._plans[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._plans)
+
+    def __len__(self) -> int:
+        return len(self._plans)
+
+
+def plan_marts(spark: SparkSession, source_dir: str) -> PlannedMarts:
+    """Full builds of every mart, planned lazily and not written."""
+    return PlannedMarts(spark, source_dir)
 
 
 def _planned_check(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     marts = plan_marts(spark, source_dir)
-    traffic, retention = load(spark, source_dir, "yt_traffic_sources", "yt_video_retention")
-    return all_checks(marts, marts["_observed_daily_gains"], traffic, retention)[name]
+    builders = check_builders(marts, marts.raw["yt_traffic_sources"], marts.raw["yt_video_retention"])
+    return builders[name]()
 
 
 def _check_job(name: str):

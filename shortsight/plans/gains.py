@@ -44,9 +44,10 @@ def pds_order() -> list:
             F.col("lifetime_comments").desc_nulls_last(), F.col("stats_source").desc_nulls_last()]
 
 
-def pacific_daily_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Latest snapshot per brand, platform, platform video and Pacific day."""
-    rows = (snapshots.where(F.col("brand_id").isNotNull() & F.col("video_id").isNotNull()
+def pacific_rows(snapshots: DataFrame) -> DataFrame:
+    """Snapshot rows of branded YouTube, Instagram and Facebook videos with their
+    Pacific metric_date and resolved lifetime counters (before the per-day pick)."""
+    return (snapshots.where(F.col("brand_id").isNotNull() & F.col("video_id").isNotNull()
                             & F.col("channel_type").isin(list(PLATFORMS)))
                      .select("brand_id", F.col("channel_type").alias("platform"),
                              F.col("video_id").alias("platform_video_id"),
@@ -55,14 +56,25 @@ def pacific_daily_snapshots(snapshots: DataFrame) -> DataFrame:
                              instagram_views(platform="channel_type").alias("lifetime_views"),
                              F.col("likes").alias("lifetime_likes"),
                              F.col("comments").alias("lifetime_comments"), "stats_source"))
-    latest = latest_per_key(rows, ["brand_id", "platform", "platform_video_id", "metric_date"],
+
+
+def pacific_daily_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Latest snapshot per brand, platform, platform video and Pacific day."""
+    latest = latest_per_key(pacific_rows(snapshots),
+                            ["brand_id", "platform", "platform_video_id", "metric_date"],
                             pds_order(), tiebreak=False)
     return latest.select(*PDS_COLUMNS)
 
 
-def collection_bounds(pds: DataFrame) -> DataFrame:
-    """Last Pacific day collected per brand and platform, over every collected video."""
-    return pds.groupBy("brand_id", "platform").agg(F.max("metric_date").alias("collection_end_date"))
+def collection_bounds(snapshots: DataFrame) -> DataFrame:
+    """Last Pacific day collected per brand and platform, over every collected video.
+
+    The per-day pick keeps every (video, day) present, so the greatest day is the
+    same before and after it; aggregating the raw rows directly needs no sort and
+    combines map-side to one row per brand and platform.
+    """
+    return (pacific_rows(snapshots).groupBy("brand_id", "platform")
+                                   .agg(F.max("metric_date").alias("collection_end_date")))
 
 
 def instagram_permalinks(queue: DataFrame) -> DataFrame:
@@ -85,13 +97,20 @@ def observed_gains_detail(catalog: DataFrame, pds: DataFrame) -> DataFrame:
     order = [F.col("metric_date").asc()]
     with_prev = previous_observation(joined, SERIES, order, "metric_date", list(LIFETIME.values()))
     gains = counter_gains(with_prev, {v: f"{m}_gain" for m, v in LIFETIME.items()})
+    return gains.withColumn("baseline_kind", baseline_kind())
+
+
+def baseline_kind() -> F.Column:
+    """What the gain was measured against: views, then likes, then comments; the
+    first metric seen today or earlier decides (previous snapshot or zero at
+    publication); 'missing' if none has been seen."""
     baseline = None
     for v in LIFETIME.values():
         seen = F.col(v).isNotNull() | F.col(f"{v}_prev").isNotNull()
         kind = F.when(F.col(f"{v}_prev").isNotNull(), F.lit("previous_snapshot")).otherwise(
             F.lit("zero_at_publication"))
         baseline = F.when(seen, kind) if baseline is None else baseline.when(seen, kind)
-    return gains.withColumn("baseline_kind", baseline.otherwise(F.lit("missing")))
+    return baseline.otherwise(F.lit("missing"))
 
 
 def observed_daily_gains(catalog: DataFrame, pds: DataFrame) -> DataFrame:
@@ -117,26 +136,56 @@ def gain_completeness(has_row, metric_date, publish_date) -> F.Column:
              .otherwise(F.lit("complete")))
 
 
-def short_daily_gains(catalog: DataFrame, pds: DataFrame, permalinks: DataFrame) -> DataFrame:
+PUBLICATION_COLUMNS = [
+    "brand_id", "platform", "platform_video_id", "generated_video_id", "source_video_id",
+    "generated_title", "youtube_video_id", "instagram_media_id", "facebook_video_id",
+    "instagram_permalink", "canonical_publish_date", "platform_publish_date",
+]
+# Shuffle key shared by every step of the dense build: one platform video.
+VIDEO_SERIES = ["brand_id", "platform", "platform_video_id"]
+
+
+def short_daily_gains(catalog: DataFrame, pds: DataFrame, permalinks: DataFrame,
+                      bounds: DataFrame) -> DataFrame:
     """Dense daily gains per publication from its publish day to the last collected
-    day of its brand and platform (both included)."""
-    bounds = collection_bounds(pds)
+    day of its brand and platform (both included).
+
+    Spine rows (one per publication and day) and observation rows are hash
+    partitioned once by platform video and unioned; the union keeps that
+    partitioning, so the per-series window that derives previous observations,
+    gains and labels, and drops spine rows for days that have an observation,
+    runs without a further shuffle and without joining the dense spine.
+    """
     links = permalinks.select("brand_id", "instagram_media_id",
                               F.col("permalink").alias("instagram_permalink"))
     pubs = (catalog.join(bounds, ["brand_id", "platform"], "inner")
                    .join(links, ["brand_id", "instagram_media_id"], "left"))
-    spine = date_spine(pubs, "platform_publish_date", "collection_end_date", "metric_date")
-    detail = observed_gains_detail(catalog, pds).select(
-        *SERIES, "metric_date", *LIFETIME.values(), "views_gain", "likes_gain", "comments_gain",
-        "baseline_kind", "stats_source", "effective_at",
-        *[f"{v}_prev_date" for v in LIFETIME.values()], F.lit(True).alias("_has_row"))
-    dense = spine.join(detail, [*SERIES, "metric_date"], "left")
-    has_row = F.coalesce(F.col("_has_row"), F.lit(False))
-    dense = (dense.withColumn("has_snapshot", has_row)
-                  .withColumn("completeness_status",
-                              gain_completeness(has_row, F.col("metric_date"),
-                                                F.col("platform_publish_date"))))
-    return dense.select(*GAINS_COLUMNS)
+    values = [*LIFETIME.values(), "effective_at", "stats_source"]
+    spine = (date_spine(pubs, "platform_publish_date", "collection_end_date", "metric_date")
+             .select(*PUBLICATION_COLUMNS, "metric_date",
+                     *[F.lit(None).cast(pds.schema[c].dataType).alias(c) for c in values],
+                     F.lit(False).alias("_has_row"))
+             .repartition(*VIDEO_SERIES))
+    # The publication side joins by shuffle hash, so the observations keep the
+    # platform-video partitioning of the (much larger) snapshot side.
+    observed = (pds.repartition(*VIDEO_SERIES)
+                   .join(pubs.drop("collection_end_date").hint("shuffle_hash"), VIDEO_SERIES, "inner")
+                   .where(F.col("metric_date") >= F.col("platform_publish_date"))
+                   .select(*PUBLICATION_COLUMNS, "metric_date", *values, F.lit(True).alias("_has_row")))
+    rows = spine.unionByName(observed)
+    series = [*VIDEO_SERIES, "generated_video_id"]
+    order = [F.col("metric_date").asc(), F.col("_has_row").desc()]
+    w = Window.partitionBy(*series).orderBy(*order)
+    same_day_seen = (F.lag("metric_date").over(w) == F.col("metric_date")) & ~F.col("_has_row")
+    rows = previous_observation(rows.withColumn("_covered", F.coalesce(same_day_seen, F.lit(False))),
+                                series, order, "metric_date", list(LIFETIME.values()))
+    rows = counter_gains(rows.where(~F.col("_covered")), {v: f"{m}_gain" for m, v in LIFETIME.items()})
+    has_row = F.col("_has_row")
+    return (rows.withColumn("baseline_kind", F.when(has_row, baseline_kind()))
+                .withColumn("has_snapshot", has_row)
+                .withColumn("completeness_status",
+                            gain_completeness(has_row, F.col("metric_date"), F.col("platform_publish_date")))
+                .select(*GAINS_COLUMNS))
 
 
 def gains_metric_long(observed: DataFrame) -> DataFrame:
@@ -258,7 +307,8 @@ def build_short_daily_gains(spark: SparkSession, source_dir: str) -> DataFrame:
     videos, snaps, queue = load(spark, source_dir, "generated_videos", "video_snapshots",
                                 "instagram_queue", validate=True)
     catalog = published_platform_catalog(video_dimension(videos))
-    return short_daily_gains(catalog, pacific_daily_snapshots(snaps), instagram_permalinks(queue))
+    return short_daily_gains(catalog, pacific_daily_snapshots(snaps), instagram_permalinks(queue),
+                             collection_bounds(snaps))
 
 
 def run_short_daily_gains(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -275,7 +325,7 @@ def run_pacific_daily_snapshots(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def run_collection_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
-    return collection_bounds(pacific_daily_snapshots(load(spark, source_dir, "video_snapshots")))
+    return collection_bounds(load(spark, source_dir, "video_snapshots"))
 
 
 def run_instagram_permalinks(spark: SparkSession, source_dir: str) -> DataFrame:
