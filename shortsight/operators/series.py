@@ -3,6 +3,9 @@
 Every window is partitioned by a series key (a platform video, a channel), never
 by brand alone; after the per-day reduction a series holds at most one row per
 calendar day, so a window partition is bounded by the length of the calendar.
+Operators over raw rows, where exact copies may pile up, first collapse copies
+into counted rows (combined map-side), window over the distinct rows and then
+expand the copies again.
 """
 
 from __future__ import annotations
@@ -19,23 +22,77 @@ def _window(keys: Sequence[str | Column], order: Sequence[Column]):
     return Window.partitionBy(*[col_of(k) for k in keys]).orderBy(*order)
 
 
+COPIES = "_copies"
+COPY_INDEX = "_copy"
+# Largest array a single row expands through; bigger groups expand in chunks.
+EXPAND_CHUNK = 100_000
+
+
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """One row per distinct whole row with its multiplicity in ``_copies``.
+
+    The aggregate combines map-side, so a group of copies, however large, ships
+    one partial row per map task.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
+def expand_copies(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Back to one row per copy, numbering copies 1..k in ``_copy``.
+
+    Copies are generated in chunks of at most ``chunk``, so no single array grows
+    with the size of a group; rows stream out of the generator.
+    """
+    k = F.col(COPIES)
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                           F.floor((k - 1) / F.lit(chunk)).cast("long"))))
+    size = F.least(F.lit(chunk).cast("long"), k - F.col("_chunk") * chunk)
+    expanded = chunks.withColumn("_i", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+    return (expanded.withColumn(COPY_INDEX, F.col("_chunk") * chunk + F.col("_i"))
+                    .drop("_chunk", "_i", COPIES))
+
+
 def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   metrics: Sequence[str]) -> DataFrame:
+                   metrics: Sequence[str], collapse: bool = True) -> DataFrame:
     """Signed change against the previous *row*: the first row keeps its value,
-    a NULL on either side gives NULL, date gaps are ignored."""
+    a NULL on either side gives NULL, date gaps are ignored.
+
+    With ``collapse`` exact copies are counted before the window: the first copy
+    differs from the previous distinct row, the others from an equal value.
+    """
+    cols = df.columns
+    src = collapse_copies(df) if collapse else df
     w = _window(keys, order)
     is_first = F.lag(F.lit(1)).over(w).isNull()
     deltas = {m: F.when(is_first, F.col(m)).otherwise(F.col(m) - F.lag(m).over(w)) for m in metrics}
     # One projection, so every delta is taken over the same (original) ordering.
-    return df.select(*[deltas[c].alias(c) if c in deltas else F.col(c) for c in df.columns])
+    out = src.select(*[deltas[c].alias(c) if c in deltas else F.col(c) for c in src.columns],
+                     *[F.col(m).alias(f"_v_{m}") for m in metrics])
+    if not collapse:
+        return out.select(*cols)
+    out = expand_copies(out)
+    later = F.col(COPY_INDEX) > 1
+    return out.select(*[F.when(later, F.col(f"_v_{c}") - F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c)
+                        if c in deltas else F.col(c) for c in cols])
 
 
 def reported_or_derived_delta(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                              level: str, reported: str, prev_out: str, delta_out: str) -> DataFrame:
-    """Previous level, and the reported change if present, else level minus previous level."""
+                              level: str, reported: str, prev_out: str, delta_out: str,
+                              collapse: bool = True) -> DataFrame:
+    """Previous level, and the reported change if present, else level minus previous level.
+
+    With ``collapse`` exact copies are counted before the window; a later copy's
+    previous row is an equal copy, so its previous level is its own level.
+    """
+    cols = df.columns
+    src = collapse_copies(df) if collapse else df
     w = _window(keys, order)
-    return (df.withColumn(prev_out, F.lag(level).over(w))
-              .withColumn(delta_out, F.coalesce(F.col(reported), F.col(level) - F.col(prev_out))))
+    out = src.withColumn(prev_out, F.lag(level).over(w))
+    if collapse:
+        out = expand_copies(out)
+        out = out.withColumn(prev_out, F.when(F.col(COPY_INDEX) > 1, F.col(level)).otherwise(F.col(prev_out)))
+    out = out.withColumn(delta_out, F.coalesce(F.col(reported), F.col(level) - F.col(prev_out)))
+    return out.select(*cols, prev_out, delta_out)
 
 
 def forward_fill(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

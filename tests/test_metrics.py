@@ -114,3 +114,21 @@ def test_reports_over_metrics(spark):
             if r["snapshot_date"] == day("2024-01-05")] == [(2, 24, 100, 0.24)]
     late = rows_of(metrics.run_late_snapshot_rows(spark, src))
     assert [(r["video_id"], r["lag_days"]) for r in late] == [("y3", 3)]
+
+
+def test_copies_collapse_and_expand(spark):
+    from shortsight.operators.series import collapse_copies, expand_copies
+    df = spark.createDataFrame([(1, "a")] * 7 + [(2, "b")], "k int, v string")
+    out = expand_copies(collapse_copies(df), chunk=3)
+    got = sorted((r["k"], r["_copy"]) for r in out.collect())
+    assert got == [(1, i) for i in range(1, 8)] + [(2, 1)]
+
+
+def test_deltas_over_repeated_rows(spark):
+    snaps = [snapshot("y1", "2024-01-03 20:00:00", 100)] * 3 + [snapshot("y1", "2024-01-04 20:00:00", 150),
+                                                                 snapshot("y1", "2024-01-05 20:00:00", None)] * 2
+    src = write_sources(spark, {"video_snapshots": snaps})
+    out = rows_of(metrics.run_video_daily_deltas(spark, src), ["snapshot_date", "views"])
+    assert sorted((r["snapshot_date"].day, r["views"]) for r in out if r["views"] is not None) == [
+        (3, 0), (3, 0), (3, 100), (4, 0), (4, 50)]
+    assert sum(1 for r in out if r["views"] is None) == 2
