@@ -107,6 +107,19 @@ def subscriber_gain_reconcile(retention: DataFrame, subscribers: DataFrame) -> D
                        .alias("difference"))
 
 
+def content_type_mix_weekly(mart: DataFrame) -> DataFrame:
+    """Weekly shorts, on-demand and live views per brand and their shares of the
+    three together (NULL shares for a week without views)."""
+    weekly = (mart.withColumn("week_start", week_start("metric_date"))
+                  .groupBy("brand_id", "week_start")
+                  .agg(F.count(F.lit(1)).alias("days"),
+                       *[F.sum(c).cast("long").alias(c) for c in CONTENT_TYPES]))
+    total = sum((F.col(c) for c in CONTENT_TYPES), F.lit(0))
+    return weekly.select("brand_id", "week_start", "days", *CONTENT_TYPES,
+                         *[F.when(total != 0, F.col(c).cast("double") / total.cast("double"))
+                           .alias(c.replace("_views", "_share")) for c in CONTENT_TYPES])
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_channel_daily_growth(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -128,3 +141,7 @@ def run_brand_content_type_daily(spark: SparkSession, source_dir: str,
 def run_subscriber_gain_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     retention, subs = load(spark, source_dir, "yt_video_retention", "channel_subscribers")
     return subscriber_gain_reconcile(retention, subs)
+
+
+def run_channel_content_type_mix_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return content_type_mix_weekly(brand_content_type_daily(load(spark, source_dir, "yt_content_types")))

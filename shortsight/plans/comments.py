@@ -212,6 +212,30 @@ def comment_thread_depth(feed: DataFrame, checkpoint_every: int = 1) -> DataFram
         F.when(F.col("done"), F.col("orphan")).alias("orphan"))
 
 
+def comment_response_time(feed: DataFrame) -> DataFrame:
+    """How fast top comments get their first reply, per clip and platform.
+
+    A thread's response time is from its top comment to the earliest reply in the
+    thread, in minutes; threads without a dated top comment are left out, and
+    threads without a dated reply count as unanswered.
+    """
+    tops = (feed.where(F.col("parent_id").isNull() & F.col("comment_published_at").isNotNull())
+                .select("platform", F.col("comment_id").alias("thread_id"), "generated_video_id",
+                        F.col("comment_published_at").alias("top_at")))
+    first_reply = (feed.where(F.col("is_reply") & F.col("thread_id").isNotNull()
+                              & F.col("comment_published_at").isNotNull())
+                       .groupBy("platform", "thread_id")
+                       .agg(F.min("comment_published_at").alias("first_reply_at")))
+    threads = tops.join(first_reply, ["platform", "thread_id"], "left")
+    minutes = F.timestamp_diff("MICROSECOND", F.col("top_at"), F.col("first_reply_at")).cast("double") / 6e7
+    return (threads.withColumn("_minutes", minutes)
+                   .groupBy("generated_video_id", "platform")
+                   .agg(F.count(F.lit(1)).alias("threads"),
+                        F.count("_minutes").alias("answered_threads"),
+                        F.avg("_minutes").alias("mean_response_minutes"),
+                        F.max("_minutes").alias("max_response_minutes")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def build_feed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,3 +277,7 @@ def run_approx_unique_commenters(spark: SparkSession, source_dir: str) -> DataFr
 
 def run_comment_thread_depth(spark: SparkSession, source_dir: str) -> DataFrame:
     return comment_thread_depth(build_feed(spark, source_dir))
+
+
+def run_comment_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return comment_response_time(build_feed(spark, source_dir))

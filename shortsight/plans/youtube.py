@@ -16,7 +16,7 @@ from shortsight.functions.labels import (
     retention_tier,
     traffic_category,
 )
-from shortsight.operators.aggregate import collapse_max, pivot_sums, weighted_mean
+from shortsight.operators.aggregate import collapse_max, pivot_sums, weighted_mean, weighted_sums
 from shortsight.operators.dedup import latest_per_key, latest_with_count
 from shortsight.plans.common import load, write_table
 from shortsight.plans.metrics import daily_metrics
@@ -224,6 +224,36 @@ def approx_retention_quantiles(retention: DataFrame, accuracy: int = 100000) ->
     return agg.select("brand_id", "row_count", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def retention_by_age(retention: DataFrame, videos: DataFrame) -> DataFrame:
+    """View-weighted retention by days since the planned publish date, per brand.
+
+    Retention rows join the current published YouTube clip versions by YouTube id
+    (one clip per id: the newest version wins), so no day is counted twice.
+    The mean uses days with more than five views, exactly rounded to 0.1.
+    """
+    clips = (videos.where(F.col("youtube_video_id").isNotNull()
+                          & (F.col("publish_status") == F.lit("published"))
+                          & F.col("planned_publish_at").isNotNull())
+                   .select("youtube_video_id", "brand_id", "planned_publish_at", "updated_at",
+                           "created_at", "id"))
+    one = latest_per_key(clips, ["youtube_video_id"],
+                         [F.col("updated_at").desc_nulls_last(), F.col("created_at").desc_nulls_last(),
+                          F.col("id").asc()], tiebreak=False)
+    aged = (retention.join(one.select(F.col("youtube_video_id").alias("video_id"),
+                                      F.col("brand_id").alias("clip_brand_id"),
+                                      F.to_date("planned_publish_at").alias("publish_date")),
+                           "video_id", "inner")
+                     .withColumn("days_since_publish",
+                                 F.datediff("snapshot_date", "publish_date").cast("int"))
+                     .where(F.col("days_since_publish") >= 0))
+    num, den = weighted_sums("average_view_percentage", "views", 5)
+    agg = (aged.groupBy(F.col("clip_brand_id").alias("brand_id"), "days_since_publish")
+               .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("video_id").alias("videos"),
+                    num.alias("_n"), den.alias("_d")))
+    return agg.select("brand_id", "days_since_publish", "row_count", "videos",
+                      round_half_away_tenths(F.col("_n"), F.col("_d")).alias("avg_retention_pct"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def build_insights(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -283,3 +313,8 @@ def run_discovery_retention_matrix(spark: SparkSession, source_dir: str) -> Data
 
 def run_approx_retention_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_retention_quantiles(load(spark, source_dir, "yt_video_retention"))
+
+
+def run_retention_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    retention, videos = load(spark, source_dir, "yt_video_retention", "generated_videos")
+    return retention_by_age(retention, videos)

@@ -61,3 +61,17 @@ def test_subscriber_reconciliation(spark):
             out[day("2024-01-05")]["difference"]) == (3, 4, 1)
     assert out[day("2024-01-06")]["channel_subscribers_gained"] is None
     assert out[day("2024-01-07")]["difference"] is None
+
+
+def test_weekly_content_mix(spark):
+    def ct(d, t, views):
+        return {"brand_id": "b1", "owner_user_id": "u1", "channel_id": "c1", "metric_date": day(d),
+                "creator_content_type": t, "views": views, "fetched_at": ts(f"{d} 16:00:00")}
+    rows = [ct("2024-01-01", "SHORTS", 10), ct("2024-01-03", "SHORTS", 5), ct("2024-01-03", "VIDEO_ON_DEMAND", 5),
+            ct("2024-01-08", "LIVE_STREAM", 0)]
+    src = write_sources(spark, {"yt_content_types": rows})
+    out = {r["week_start"]: r for r in rows_of(channels.run_channel_content_type_mix_weekly(spark, src))}
+    w1 = out[day("2024-01-01")]
+    assert (w1["days"], w1["shorts_views"], w1["shorts_share"], w1["vod_share"], w1["live_share"]) == (
+        2, 15, 0.75, 0.25, 0.0)
+    assert out[day("2024-01-08")]["shorts_share"] is None

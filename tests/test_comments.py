@@ -108,3 +108,18 @@ def test_approximate_commenters_exact_when_small(spark):
     out = {r["generated_video_id"]: r for r in rows_of(comments.run_approx_unique_commenters(spark, src))}
     assert out[1]["commenters_approx"] == 40 and out[1]["comments"] == 400
     assert abs(out[None]["commenters_approx"] - 3000) <= 150 and out[None]["comments"] == 3000
+
+
+def test_response_time(spark):
+    videos = [video(1, youtube_video_id="y1")]
+    rows = [comment("youtube", "t1", video_id="y1", published_at="2024-01-05T10:00:00Z"),
+            comment("youtube", "r1", video_id="y1", parent_id="t1", thread_id="t1",
+                    published_at="2024-01-05T11:00:00Z"),
+            comment("youtube", "r2", video_id="y1", parent_id="t1", thread_id="t1",
+                    published_at="2024-01-05T10:30:00Z"),
+            comment("youtube", "t2", video_id="y1", published_at="2024-01-05T12:00:00Z"),
+            comment("youtube", "t3", video_id="y1", published_at="junk")]
+    src = write_sources(spark, {"generated_videos": videos, "social_comments": rows})
+    r = rows_of(comments.run_comment_response_time(spark, src))[0]
+    assert (r["generated_video_id"], r["threads"], r["answered_threads"], r["mean_response_minutes"]) == (
+        1, 2, 1, 30.0)

@@ -101,3 +101,15 @@ def test_loops_and_quantiles(spark):
              r["days_measured"]) for r in loops] == [("y1", 2, day("2024-01-02"), 130.0, 3)]
     q = {r["brand_id"]: r for r in rows_of(youtube.run_approx_retention_quantiles(spark, src))}
     assert q["b2"]["row_count"] == 30 and q["b2"]["p50"] in (15.0, 16.0) and q["b2"]["p90"] in (27.0, 28.0)
+
+
+def test_retention_by_age(spark):
+    videos = [video(1, youtube_video_id="y1", brand_id="b1", planned_publish_at=ts("2024-01-01 05:00:00")),
+              video(2, youtube_video_id="y1", brand_id="b1", planned_publish_at=ts("2024-01-01 05:00:00"),
+                    updated_at=ts("2023-12-01 00:00:00"))]
+    rows = [retention("y1", "2024-01-01", 10, 80), retention("y1", "2024-01-03", 10, 60),
+            retention("y1", "2024-01-03", 5, 10), retention("y1", "2023-12-31", 10, 50)]
+    src = write_sources(spark, {"generated_videos": videos, "yt_video_retention": rows})
+    out = {r["days_since_publish"]: r for r in rows_of(youtube.run_retention_by_age(spark, src))}
+    assert sorted(out) == [0, 2]
+    assert (out[0]["avg_retention_pct"], out[2]["avg_retention_pct"], out[2]["row_count"]) == (80.0, 60.0, 2)
