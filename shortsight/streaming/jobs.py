@@ -70,7 +70,12 @@ def snapshot_stream_daily_metrics(stream: DataFrame, sink: str, checkpoint: str)
     _run(q, checkpoint)
 
 
-def snapshot_stream_pacific_latest(stream: DataFrame, sink: KeyedLogSink, checkpoint: str) -> None:
+# Micro-batches between snapshots of a keyed sink.
+COMPACT_EVERY = 50
+
+
+def snapshot_stream_pacific_latest(stream: DataFrame, sink: KeyedLogSink, checkpoint: str,
+                                   compact_every: int | None = COMPACT_EVERY) -> None:
     """Keeps the latest snapshot per brand, platform, video and Pacific day; rows
     arriving days late still replace older state (no watermark drops them)."""
     rows = (stream.where(F.col("brand_id").isNotNull() & F.col("video_id").isNotNull()
@@ -87,11 +92,12 @@ def snapshot_stream_pacific_latest(stream: DataFrame, sink: KeyedLogSink, checkp
              F.col("lifetime_likes"), F.col("lifetime_comments"), F.col("stats_source")]
     state = latest_state(rows, keys, order, PDS_COLUMNS)
     q = (state.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: sink.write_batch(df, batch_id)))
+              .foreachBatch(lambda df, batch_id: sink.write_and_maybe_compact(df, batch_id, compact_every)))
     _run(q, checkpoint)
 
 
-def comment_stream_latest(stream: DataFrame, sink: KeyedLogSink, checkpoint: str) -> None:
+def comment_stream_latest(stream: DataFrame, sink: KeyedLogSink, checkpoint: str,
+                          compact_every: int | None = COMPACT_EVERY) -> None:
     """Keeps the newest fetch of every comment: latest updated_at, then latest
     readable published_at, NULLs last; remaining ties take the greatest values."""
     cols = [f.name for f in stream.schema.fields]
@@ -100,23 +106,24 @@ def comment_stream_latest(stream: DataFrame, sink: KeyedLogSink, checkpoint: str
     order = [F.col("updated_at"), F.col("_published"), *[F.col(c) for c in cols if c not in keys]]
     state = latest_state(rows, keys, order, cols)
     q = (state.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: sink.write_batch(df, batch_id)))
+              .foreachBatch(lambda df, batch_id: sink.write_and_maybe_compact(df, batch_id, compact_every)))
     _run(q, checkpoint)
 
 
-def traffic_stream_upsert(stream: DataFrame, sink: KeyedLogSink, checkpoint: str) -> None:
+def traffic_stream_upsert(stream: DataFrame, sink: KeyedLogSink, checkpoint: str,
+                          compact_every: int | None = COMPACT_EVERY) -> None:
     """Keeps the newest fetch per day, video and traffic source (NULL fetch time last)."""
     cols = [f.name for f in stream.schema.fields]
     keys = ["snapshot_date", "video_id", "traffic_source_type"]
     order = [F.col("fetched_at"), *[F.col(c) for c in cols if c not in keys]]
     state = latest_state(stream, keys, order, cols)
     q = (state.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: sink.write_batch(df, batch_id)))
+              .foreachBatch(lambda df, batch_id: sink.write_and_maybe_compact(df, batch_id, compact_every)))
     _run(q, checkpoint)
 
 
 def content_type_stream_upsert(stream: DataFrame, kept: KeyedLogSink, mart: KeyedLogSink,
-                               checkpoint: str) -> None:
+                               checkpoint: str, compact_every: int | None = COMPACT_EVERY) -> None:
     """Maintains the brand content-type table as fetches arrive.
 
     Keyed state holds the winning fetch per brand, day and upper-cased type. After
@@ -132,18 +139,20 @@ def content_type_stream_upsert(stream: DataFrame, kept: KeyedLogSink, mart: Keye
     state = latest_state(rows, keys, order, payload)
 
     def apply(changed: DataFrame, batch_id: int) -> None:
-        kept.write_batch(changed, batch_id)
+        kept.write_and_maybe_compact(changed, batch_id, compact_every)
         spark = changed.sparkSession
         touched = changed.select(F.col("brand_id").alias("_b"), F.col("metric_date").alias("_d")).distinct()
-        current = kept.read(spark)
+        # A micro-batch touches a few days; only those days of the kept state are reread.
+        days = [r[0] for r in touched.select("_d").distinct().collect()]
+        current = kept.read(spark, where=F.col("metric_date").isin(days))
         affected = current.join(touched, F.col("brand_id").eqNullSafe(F.col("_b"))
                                 & (F.col("metric_date") == F.col("_d")), "left_semi")
         extra = [F.max("owner_user_id").alias("owner_user_id"), F.max("channel_id").alias("channel_id"),
                  F.max("fetched_at").alias("effective_at")]
         pivot = pivot_sums(affected, ["brand_id", "metric_date"], "_type", "views", CONTENT_TYPES,
                            default=F.lit(0), extra=extra)
-        mart.write_batch(pivot.select(*[F.col(c).cast("long") if c in CONTENT_TYPES else F.col(c)
-                                        for c in CONTENT_TYPE_COLUMNS]), batch_id)
+        mart.write_and_maybe_compact(pivot.select(*[F.col(c).cast("long") if c in CONTENT_TYPES else F.col(c)
+                                                    for c in CONTENT_TYPE_COLUMNS]), batch_id, compact_every)
 
     q = state.writeStream.outputMode("update").foreachBatch(apply)
     _run(q, checkpoint)

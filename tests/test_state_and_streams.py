@@ -115,7 +115,7 @@ def test_stream_restart_matches_batch(spark, sf001, table, run, batch):
         if batch == "pds":
             sink = KeyedLogSink(f"{work}/sink", ["brand_id", "platform", "platform_video_id", "metric_date"],
                                 jobs.PDS_SCHEMA)
-            run(stream, sink, f"{work}/ck")
+            run(stream, sink, f"{work}/ck", compact_every=1)   # compacts after every batch
             return sink.read(spark)
         if batch == "comments":
             sink = KeyedLogSink(f"{work}/sink", ["platform", "comment_id"], read_source(spark, table, sf001).schema)
@@ -157,3 +157,14 @@ def test_log_sink_replay_is_idempotent(spark, tmp_path):
     sink.write_batch(spark.createDataFrame([(1, 5)], "k int, v int"), 1)
     sink.write_batch(spark.createDataFrame([(1, 5)], "k int, v int"), 1)   # replayed batch
     assert sorted(tuple(r) for r in sink.read(spark).collect()) == [(1, 5), (2, 2)]
+
+
+def test_log_sink_compaction_keeps_the_table(spark, tmp_path):
+    sink = KeyedLogSink(str(tmp_path / "sink"), ["k"], spark.createDataFrame([], "k int, v int").schema)
+    sink.write_batch(spark.createDataFrame([(1, 1), (2, 2)], "k int, v int"), 0)
+    sink.write_batch(spark.createDataFrame([(1, 5)], "k int, v int"), 1)
+    assert sink.compact(spark) == 1
+    sink.write_batch(spark.createDataFrame([(2, 7), (3, 3)], "k int, v int"), 2)
+    assert sorted(tuple(r) for r in sink.read(spark).collect()) == [(1, 5), (2, 7), (3, 3)]
+    assert sink.compact(spark) == 2 and sink.compact(spark) == 2
+    assert sorted(tuple(r) for r in sink.read(spark).collect()) == [(1, 5), (2, 7), (3, 3)]
