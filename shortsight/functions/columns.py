@@ -74,6 +74,12 @@ def pacific_date(ts: str | Column, fallback: str | Column | None = None,
     return local if fallback is None else F.coalesce(local, col_of(fallback))
 
 
+def add_reporting_date(df: DataFrame, ts: str, out: str = "metric_date", zone: str = PACIFIC_ZONE,
+                       fallback: str | None = None) -> DataFrame:
+    """Adds the calendar date in ``zone`` of UTC timestamp ``ts`` (else ``fallback``)."""
+    return df.withColumn(out, pacific_date(ts, fallback, zone))
+
+
 def parse_iso_timestamp(text: str | Column) -> Column:
     """Zone-less timestamp from ISO text; an offset is dropped without shifting.
 
@@ -111,6 +117,11 @@ def surrogate_key(cols: Sequence[str | Column], sep: str = "|") -> Column:
     return F.md5(F.concat_ws(sep, *parts))
 
 
+def add_surrogate_key(df: DataFrame, cols: Sequence[str], out: str) -> DataFrame:
+    """Adds ``out`` as the MD5 hex of the pipe-joined columns (NULL as empty)."""
+    return df.withColumn(out, surrogate_key(cols))
+
+
 def round_half_away_tenths(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator rounded half away from zero to 0.1, as a double.
 
@@ -141,3 +152,16 @@ def week_start(d: str | Column) -> Column:
 def json_number(json_col: str | Column, field: str) -> Column:
     """A JSON field that holds a number or numeric text, as an exact decimal."""
     return F.get_json_object(col_of(json_col), f"$.{field}").try_cast("decimal(30,9)")
+
+
+def json_span(json_col: str | Column, start: str = "start", end: str = "end") -> Column:
+    """``end`` minus ``start`` of a JSON object, rounded half away from zero to 0.1,
+    as a double; NULL when the text is unreadable or either field is missing or
+    not numeric."""
+    return F.round(json_number(json_col, end) - json_number(json_col, start), 1).cast("double")
+
+
+def add_clip_duration(df: DataFrame, json_col: str = "raw_plan_entry_json",
+                      out: str = "video_duration_sec") -> DataFrame:
+    """Adds the clip length in seconds from the plan entry's start and end."""
+    return df.withColumn(out, json_span(json_col))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortsight.functions.columns import json_number, pacific_date
+from shortsight.functions.columns import json_span, pacific_date
 from shortsight.operators.dedup import latest_per_key
 from shortsight.operators.reshape import unpivot_platforms
 from shortsight.operators.state import VersionedTable, scd2_apply
@@ -100,8 +100,8 @@ def clip_durations(videos: DataFrame) -> DataFrame:
 
 
 def duration_from_plan(json_col: str):
-    length = json_number(json_col, "end") - json_number(json_col, "start")
-    return F.round(length, 1).cast("double")
+    """Clip length in seconds from the plan entry (see ``json_span``)."""
+    return json_span(json_col)
 
 
 def publish_delay_stats(dimension: DataFrame) -> DataFrame:
