@@ -44,9 +44,8 @@ def hourly_build(spark: SparkSession, source_dir: str, state_dir: str | None = N
     deltas = table("video_daily_deltas", metrics.daily_deltas(met))
     lifecycle_table = PartitionedTable(spark, f"{state}/marts/video_lifecycle", "snapshot_date",
                                        metrics.LIFECYCLE_SCHEMA)
-    batch, _ = metrics.incremental_slice(metrics.lifecycle_rows(deltas, raw["generated_videos"]),
-                                         lifecycle_table.read(), "snapshot_date", 3)
-    lifecycle_table.upsert(batch, metrics.LIFECYCLE_KEY, f"{state}/staging/video_lifecycle")
+    metrics.load_lifecycle_incrementally(lifecycle_table, raw["video_snapshots"], raw["generated_videos"],
+                                         f"{state}/staging/video_lifecycle", lookback_days=3)
     catalog = videos.published_platform_catalog(dim)
     pds = table("pacific_daily_snapshots", gains.pacific_daily_snapshots(raw["video_snapshots"]))
     observed = table("observed_daily_gains", gains.observed_daily_gains(catalog, pds))

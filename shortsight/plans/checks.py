@@ -29,7 +29,6 @@ from shortsight.operators.quality import (
     check_unique,
 )
 from shortsight.plans import channels, comments, gains, metrics, videos, youtube
-from shortsight.plans.common import load
 from shortsight.session import new_run_folder
 from shortsight.sources import GRAIN_KEYS, LOAD_TIME, TABLES, read_source, validate_source
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shortsight.functions.columns import add_engagement, instagram_views, safe_ratio
 from shortsight.operators.series import counter_deltas
-from shortsight.operators.state import PartitionedTable, incremental_slice
+from shortsight.operators.state import PartitionedTable, incremental_slice, latest_mark
 from shortsight.plans.common import load, write_table
 from shortsight.session import new_run_folder
 from shortsight.sources.schemas import struct_of
@@ -65,6 +65,32 @@ def daily_deltas(metrics: DataFrame) -> DataFrame:
     return counter_deltas(metrics, SERIES_KEY, delta_order(), DELTA_METRICS).select(*DELTA_COLUMNS)
 
 
+DELTA_ORDER_COLUMNS = ["snapshot_date", *DELTA_METRICS, "impressions", "stats_source"]
+
+
+def deltas_since(metrics: DataFrame, start: dt.date) -> DataFrame:
+    """Daily deltas of the rows dated on or after ``start``, equal to those of the
+    full build, without sorting the older history.
+
+    The previous row of a series' first recent row is its greatest older row in
+    the series order; a ``max`` over an order-preserving struct finds it with one
+    map-side-combined aggregate, and only those rows join the recent ones.
+    """
+    cols = [*SERIES_KEY, *DELTA_ORDER_COLUMNS]
+    recent = metrics.where(F.col("snapshot_date") >= F.lit(start)).select(*cols)
+    older = metrics.where(F.col("snapshot_date") < F.lit(start))
+    # Ascending with NULLs last: an is-NULL flag before each value makes NULL the greatest.
+    ordered = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
+                         for c in DELTA_ORDER_COLUMNS])
+    last_older = (older.groupBy(*SERIES_KEY).agg(F.max(ordered).alias("_last"))
+                       .select(*SERIES_KEY, *[F.col(f"_last.{c}.v").alias(c) for c in DELTA_ORDER_COLUMNS]))
+    rows = (recent.withColumn("_earlier", F.lit(False))
+                  .unionByName(last_older.withColumn("_earlier", F.lit(True))))
+    order = [F.col("_earlier").desc(), *delta_order()]
+    deltas = counter_deltas(rows, SERIES_KEY, order, DELTA_METRICS)
+    return deltas.where(~F.col("_earlier")).select(*DELTA_COLUMNS)
+
+
 def lifecycle_rows(deltas: DataFrame, videos: DataFrame) -> DataFrame:
     """YouTube deltas by days since the clip's planned publish date (no zone change).
 
@@ -126,10 +152,19 @@ def load_metrics_incrementally(table: PartitionedTable, snapshots: DataFrame, st
 
 def load_lifecycle_incrementally(table: PartitionedTable, snapshots: DataFrame,
                                  videos: DataFrame, staging: str, lookback_days: int = 3) -> None:
-    """One restartable lifecycle run reprocessing the last ``lookback_days`` stored days."""
-    rows = lifecycle_rows(daily_deltas(daily_metrics(snapshots)), videos)
-    batch, _ = incremental_slice(rows, table.read(), "snapshot_date", lookback_days)
-    table.upsert(batch, LIFECYCLE_KEY, staging)
+    """One restartable lifecycle run reprocessing the last ``lookback_days`` stored days.
+
+    Only the reloaded days are sorted: each series contributes its last older row
+    as the baseline of its first reloaded delta.
+    """
+    youtube = daily_metrics(snapshots).where(F.col("channel_type") == F.lit("youtube"))
+    stored = table.read()
+    mark = latest_mark(stored, "snapshot_date")
+    if mark is None:
+        table.upsert(lifecycle_rows(daily_deltas(youtube), videos), LIFECYCLE_KEY, staging)
+        return
+    start = mark - dt.timedelta(days=lookback_days)
+    table.upsert(lifecycle_rows(deltas_since(youtube, start), videos), LIFECYCLE_KEY, staging)
 
 
 # ---------------------------------------------------------------- jobs

@@ -132,3 +132,13 @@ def test_deltas_over_repeated_rows(spark):
     assert sorted((r["snapshot_date"].day, r["views"]) for r in out if r["views"] is not None) == [
         (3, 0), (3, 0), (3, 100), (4, 0), (4, 50)]
     assert sum(1 for r in out if r["views"] is None) == 2
+
+
+def test_deltas_since_equal_the_full_build(spark, sf001):
+    snaps = metrics.load(spark, sf001, "video_snapshots")
+    rows = metrics.daily_metrics(snaps)
+    start = dt.date(2026, 2, 10)
+    full = metrics.daily_deltas(rows).where(F.col("snapshot_date") >= F.lit(start))
+    part = metrics.deltas_since(rows, start)
+    assert part.count() == full.count()
+    assert part.exceptAll(full).count() == 0 and full.exceptAll(part).count() == 0
