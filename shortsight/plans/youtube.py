@@ -212,11 +212,13 @@ def discovery_retention_matrix(summary: DataFrame) -> DataFrame:
         F.avg("avg_retention_pct").cast("double").alias("mean_retention_pct"))
 
 
-def approx_retention_quantiles(retention: DataFrame, accuracy: int = 100000) -> DataFrame:
+def approx_retention_quantiles(retention: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of daily view percentage per brand.
 
     ``percentile_approx`` keeps a bounded sketch per brand and merges sketches
-    map-side; with ``accuracy`` 100000 the rank error is at most 0.001% of rows.
+    map-side; with ``accuracy`` 1000 the rank error is at most 0.1% of the rows,
+    ten times inside the 1% the report allows. The values returned are values of
+    the group.
     """
     rows = retention.where(F.col("brand_id").isNotNull() & F.col("average_view_percentage").isNotNull())
     q = F.percentile_approx(F.col("average_view_percentage").cast("double"), [0.5, 0.9], accuracy)

@@ -113,3 +113,17 @@ def test_retention_by_age(spark):
     out = {r["days_since_publish"]: r for r in rows_of(youtube.run_retention_by_age(spark, src))}
     assert sorted(out) == [0, 2]
     assert (out[0]["avg_retention_pct"], out[2]["avg_retention_pct"], out[2]["row_count"]) == (80.0, 60.0, 2)
+
+
+def test_quantile_ranks_within_one_percent(spark):
+    import random
+    rng = random.Random(7)
+    values = [round(rng.uniform(0, 150), 6) for _ in range(5000)]
+    rows = [retention(f"v{i % 50}", "2024-01-01", 10, v, brand_id="b1") for i, v in enumerate(values)]
+    src = write_sources(spark, {"yt_video_retention": rows})
+    q = rows_of(youtube.run_approx_retention_quantiles(spark, src))[0]
+    ordered = sorted(values)
+    for p, got in ((0.5, q["p50"]), (0.9, q["p90"])):
+        assert got in ordered
+        rank = ordered.index(got)
+        assert abs(rank - p * len(ordered)) <= 0.01 * len(ordered)
