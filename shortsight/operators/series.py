@@ -52,42 +52,75 @@ def expand_copies(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
                     .drop("_chunk", "_i", COPIES))
 
 
-def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def previous_row_by_day(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                        cols: Sequence[str], prefix: str = "_prev_") -> DataFrame:
+    """Adds ``<prefix><c>`` for every ``c`` in ``cols``: its value on the previous row
+    of the series ``keys`` in the order ``order`` (column names, each ascending with
+    NULLs last; the first is a day), and ``_has_prev``.
+
+    Windows run per series *and day*, so a series holding a large share of all
+    rows spreads over as many tasks as it has days. The last row of each day,
+    found by an order-preserving ``max`` that combines map-side, bridges day
+    boundaries through a window over the days of a series, which the calendar
+    bounds. Series and day travel as one struct key, so NULL keys match and the
+    bridge join reuses the window's partitioning.
+    """
+    day, rest = order[0], list(order[1:])
+    sd = F.struct(*[F.col(k) for k in keys], F.col(day))
+    rows = df.withColumn("_sd", sd)
+    w = Window.partitionBy("_sd").orderBy(*[F.col(c).asc_nulls_last() for c in rest])
+    rows = rows.select("*", F.lag(F.lit(1)).over(w).isNull().alias("_first"),
+                       *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols])
+    ordered = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"o{i}")
+                         for i, c in enumerate(rest)])
+    last = df.groupBy(*keys, day).agg(F.max(F.struct(ordered.alias("_o"), *[F.col(c) for c in cols]))
+                                      .alias("_last"))
+    w_days = Window.partitionBy(*keys).orderBy(F.col(day).asc_nulls_last())
+    bridge = last.select(F.struct(*[F.col(k) for k in keys], F.col(day)).alias("_sd"),
+                         F.lag("_last").over(w_days).alias("_pl"))
+    joined = rows.join(bridge, "_sd", "left")
+    first = F.col("_first")
+    return joined.select(
+        *df.columns, (~first | F.col("_pl").isNotNull()).alias("_has_prev"),
+        *[F.when(first, F.col(f"_pl.{c}")).otherwise(F.col(f"_in_{c}")).alias(f"{prefix}{c}") for c in cols])
+
+
+def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    metrics: Sequence[str], collapse: bool = True) -> DataFrame:
     """Signed change against the previous *row*: the first row keeps its value,
-    a NULL on either side gives NULL, date gaps are ignored.
+    a NULL on either side gives NULL, date gaps are ignored. ``order`` names the
+    ordering columns (ascending, NULLs last), the first being the day.
 
-    With ``collapse`` exact copies are counted before the window: the first copy
-    differs from the previous distinct row, the others from an equal value.
+    With ``collapse`` exact copies are counted first: the first copy differs from
+    the previous distinct row, the others from an equal value.
     """
     cols = df.columns
     src = collapse_copies(df) if collapse else df
-    w = _window(keys, order)
-    is_first = F.lag(F.lit(1)).over(w).isNull()
-    deltas = {m: F.when(is_first, F.col(m)).otherwise(F.col(m) - F.lag(m).over(w)) for m in metrics}
-    # One projection, so every delta is taken over the same (original) ordering.
-    out = src.select(*[deltas[c].alias(c) if c in deltas else F.col(c) for c in src.columns],
-                     *[F.col(m).alias(f"_v_{m}") for m in metrics])
+    prev = previous_row_by_day(src, keys, order, metrics)
+    has_prev = F.col("_has_prev")
+    out = prev.select(*[F.when(has_prev, F.col(c) - F.col(f"_prev_{c}")).otherwise(F.col(c)).alias(c)
+                        if c in metrics else F.col(c) for c in src.columns],
+                      *[F.col(m).alias(f"_v_{m}") for m in metrics])
     if not collapse:
         return out.select(*cols)
     out = expand_copies(out)
     later = F.col(COPY_INDEX) > 1
     return out.select(*[F.when(later, F.col(f"_v_{c}") - F.col(f"_v_{c}")).otherwise(F.col(c)).alias(c)
-                        if c in deltas else F.col(c) for c in cols])
+                        if c in metrics else F.col(c) for c in cols])
 
 
-def reported_or_derived_delta(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+def reported_or_derived_delta(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                               level: str, reported: str, prev_out: str, delta_out: str,
                               collapse: bool = True) -> DataFrame:
-    """Previous level, and the reported change if present, else level minus previous level.
+    """Previous level, and the reported change if present, else level minus previous
+    level. ``order`` names the ordering columns (ascending, NULLs last), day first.
 
-    With ``collapse`` exact copies are counted before the window; a later copy's
-    previous row is an equal copy, so its previous level is its own level.
+    With ``collapse`` exact copies are counted first; a later copy's previous row
+    is an equal copy, so its previous level is its own level.
     """
     cols = df.columns
     src = collapse_copies(df) if collapse else df
-    w = _window(keys, order)
-    out = src.withColumn(prev_out, F.lag(level).over(w))
+    out = previous_row_by_day(src, keys, order, [level]).withColumnRenamed(f"_prev_{level}", prev_out)
     if collapse:
         out = expand_copies(out)
         out = out.withColumn(prev_out, F.when(F.col(COPY_INDEX) > 1, F.col(level)).otherwise(F.col(prev_out)))

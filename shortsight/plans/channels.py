@@ -37,10 +37,8 @@ def channel_daily_growth(subscribers: DataFrame) -> DataFrame:
     rows = subscribers.withColumn(
         "subscriber_count", first_non_null(["subscriber_count_exact", "subscriber_count",
                                             "subscriber_count_api_rounded"]))
-    order = [F.col("snapshot_date").asc_nulls_last(), F.col("effective_at").asc_nulls_last(),
-             *[F.col(c).asc_nulls_last() for c in ("subscriber_count", "subscribers_net",
-                                                   "subscribers_gained", "subscribers_lost",
-                                                   "stats_source", "channel_name", "brand_id")]]
+    order = ["snapshot_date", "effective_at", "subscriber_count", "subscribers_net",
+             "subscribers_gained", "subscribers_lost", "stats_source", "channel_name", "brand_id"]
     growth = reported_or_derived_delta(rows, ["channel_type", "channel_id"], order,
                                        "subscriber_count", "subscribers_net",
                                        "prev_subscriber_count", "daily_subscriber_delta")

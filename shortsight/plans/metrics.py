@@ -51,21 +51,16 @@ def daily_metrics(snapshots: DataFrame) -> DataFrame:
     return add_engagement(rows).select(*METRIC_COLUMNS)
 
 
-def delta_order():
-    """Series order: day (NULL last), then the counters, so tied days resolve the
-    same way everywhere; rows equal in all of these give equal deltas anyway."""
-    return [F.col("snapshot_date").asc_nulls_last(),
-            *[F.col(m).asc_nulls_last() for m in DELTA_METRICS],
-            F.col("impressions").asc_nulls_last(), F.col("stats_source").asc_nulls_last()]
+# Series order, each ascending with NULLs last: day, then the counters, so tied days
+# resolve the same way everywhere; rows equal in all of these give equal deltas anyway.
+DELTA_ORDER = ["snapshot_date", *DELTA_METRICS, "impressions", "stats_source"]
 
 
 def daily_deltas(metrics: DataFrame) -> DataFrame:
     """Signed change of six counters against the previous row of the same brand,
     platform and video (NULL keys form their own series)."""
-    return counter_deltas(metrics, SERIES_KEY, delta_order(), DELTA_METRICS).select(*DELTA_COLUMNS)
-
-
-DELTA_ORDER_COLUMNS = ["snapshot_date", *DELTA_METRICS, "impressions", "stats_source"]
+    return counter_deltas(metrics.select(*SERIES_KEY, *DELTA_ORDER), SERIES_KEY, DELTA_ORDER,
+                          DELTA_METRICS).select(*DELTA_COLUMNS)
 
 
 def deltas_since(metrics: DataFrame, start: dt.date) -> DataFrame:
@@ -76,18 +71,18 @@ def deltas_since(metrics: DataFrame, start: dt.date) -> DataFrame:
     the series order; a ``max`` over an order-preserving struct finds it with one
     map-side-combined aggregate, and only those rows join the recent ones.
     """
-    cols = [*SERIES_KEY, *DELTA_ORDER_COLUMNS]
+    cols = [*SERIES_KEY, *DELTA_ORDER]
     recent = metrics.where(F.col("snapshot_date") >= F.lit(start)).select(*cols)
     older = metrics.where(F.col("snapshot_date") < F.lit(start))
     # Ascending with NULLs last: an is-NULL flag before each value makes NULL the greatest.
     ordered = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c)
-                         for c in DELTA_ORDER_COLUMNS])
+                         for c in DELTA_ORDER])
     last_older = (older.groupBy(*SERIES_KEY).agg(F.max(ordered).alias("_last"))
-                       .select(*SERIES_KEY, *[F.col(f"_last.{c}.v").alias(c) for c in DELTA_ORDER_COLUMNS]))
+                       .select(*SERIES_KEY, *[F.col(f"_last.{c}.v").alias(c) for c in DELTA_ORDER]))
+    # Older rows are dated before ``start``, so they sort before every recent row.
     rows = (recent.withColumn("_earlier", F.lit(False))
                   .unionByName(last_older.withColumn("_earlier", F.lit(True))))
-    order = [F.col("_earlier").desc(), *delta_order()]
-    deltas = counter_deltas(rows, SERIES_KEY, order, DELTA_METRICS)
+    deltas = counter_deltas(rows, SERIES_KEY, DELTA_ORDER, DELTA_METRICS)
     return deltas.where(~F.col("_earlier")).select(*DELTA_COLUMNS)
 
 
