@@ -4,7 +4,9 @@ An OR of equalities in a join condition plans as a nested-loop join. Here each
 priority becomes one equi-join on a (rule, key) pair, and the candidate side is
 first reduced to its best row per (rule, key). The candidate side is therefore
 unique on the join key: no fan-out, and a hot key on the row side is a plain
-skewed partition that adaptive execution splits.
+skewed partition that adaptive execution splits. Rows that no rule applies to,
+or whose key is NULL, get a rule tag no candidate carries and a key spread by a
+hash of the row, so they neither match nor pile up in one partition.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ def best_match(rows: DataFrame, candidates: DataFrame, rules: Sequence[MatchRule
     NULL keys match nothing.
     """
     carried = list(dict.fromkeys([*payload, *order_cols]))
+    spread = F.xxhash64(*[F.col(c) for c in rows.columns]).cast("string")
     result = rows
     priorities = sorted({r.priority for r in rules})
     matched = []
@@ -54,13 +57,15 @@ def best_match(rows: DataFrame, candidates: DataFrame, rules: Sequence[MatchRule
         side = None
         for i, r in enumerate(prules):
             proj = (candidates.where(F.col(r.candidate_key).isNotNull())
-                              .select(F.lit(i).alias("_rule"), F.col(r.candidate_key).alias("_key"),
-                                      *carried))
+                              .select(F.lit(i).alias("_rule"),
+                                      F.col(r.candidate_key).cast("string").alias("_key"), *carried))
             side = proj if side is None else side.unionByName(proj)
         best = latest_per_key(side, ["_rule", "_key"], [*recency], tiebreak=False)
         best = best.select(F.col("_rule").alias(f"_rule{p}"), F.col("_key").alias(f"_key{p}"),
                            F.struct(*payload).alias(f"_m{p}"))
-        result = (result.withColumn(f"_tag{p}", tag).withColumn(f"_rk{p}", key)
+        usable = tag.isNotNull() & key.isNotNull()
+        result = (result.withColumn(f"_tag{p}", F.when(usable, tag).otherwise(F.lit(-1)))
+                        .withColumn(f"_rk{p}", F.when(usable, key.cast("string")).otherwise(spread))
                         .join(best, (F.col(f"_tag{p}") == F.col(f"_rule{p}"))
                               & (F.col(f"_rk{p}") == F.col(f"_key{p}")), "left")
                         .drop(f"_tag{p}", f"_rk{p}", f"_rule{p}", f"_key{p}"))

@@ -3,9 +3,10 @@
 Every window is partitioned by a series key (a platform video, a channel), never
 by brand alone; after the per-day reduction a series holds at most one row per
 calendar day, so a window partition is bounded by the length of the calendar.
-Operators over raw rows, where exact copies may pile up, first collapse copies
-into counted rows (combined map-side), window over the distinct rows and then
-expand the copies again.
+Operators over raw rows, where exact copies may pile up and one series may hold
+a large share of all rows, first collapse copies into counted rows (combined
+map-side), then window per series and day, bridging days with each day's last
+row, and finally expand the copies again.
 """
 
 from __future__ import annotations
