@@ -13,6 +13,7 @@ from shortsight.operators.dedup import latest_per_key, tiebreak_order
 from shortsight.operators.matching import MatchRule, best_match
 from shortsight.plans.common import load, write_table
 from shortsight.plans.videos import video_dimension
+from shortsight.session import storage_root
 
 CANDIDATE_PAYLOAD = ["generated_video_id", "brand_id", "source_video_id", "youtube_video_id",
                      "instagram_media_id", "facebook_video_id", "publish_status",
@@ -174,6 +175,7 @@ def comment_thread_depth(feed: DataFrame, checkpoint_every: int = 1) -> DataFram
     Lineage is cut every round with a reliable checkpoint.
     """
     spark = feed.sparkSession
+    storage_root(spark)   # makes sure reliable checkpoints have a shared folder
     nodes = feed.select("platform", "comment_id", "parent_id")
     parents = nodes.select(F.col("platform").alias("_pp"), F.col("comment_id").alias("_pc"))
     init = (nodes.join(parents, (F.col("platform") == F.col("_pp")) & (F.col("parent_id") == F.col("_pc")),

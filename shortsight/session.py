@@ -34,16 +34,17 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and lineage cuts live below it, so they
-    survive the loss of any executor.
+    survive the loss of any executor. Without that setting the session's
+    warehouse folder (``spark.sql.warehouse.dir``) is used instead, and the
+    Spark context's checkpoint folder is set below it for ``checkpoint()``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that persist tables need a "
-            "shared folder")
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    root = f"{warehouse}/shortsight-state"
+    spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
+    return root
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
