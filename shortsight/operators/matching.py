@@ -34,15 +34,17 @@ class MatchRule:
 def best_match(rows: DataFrame, candidates: DataFrame, rules: Sequence[MatchRule],
                recency: Sequence[Column], payload: Sequence[str],
                order_cols: Sequence[str] = (), out: str = "match",
-               priority_out: str = "match_priority") -> DataFrame:
+               priority_out: str = "match_priority",
+               spread_cols: Sequence[str] | None = None) -> DataFrame:
     """Adds struct ``out`` (the winning candidate's ``payload``) and its priority.
 
     Lower priority wins; within a priority candidates are ranked by ``recency``,
     an ordering over ``payload`` and ``order_cols``. Unmatched rows keep NULLs.
-    NULL keys match nothing.
+    NULL keys match nothing. ``spread_cols`` (a row key, by default every column)
+    spreads rows without a usable key over the partitions.
     """
     carried = list(dict.fromkeys([*payload, *order_cols]))
-    spread = F.xxhash64(*[F.col(c) for c in rows.columns]).cast("string")
+    spread = F.xxhash64(*[F.col(c) for c in (spread_cols or rows.columns)]).cast("string")
     result = rows
     priorities = sorted({r.priority for r in rules})
     matched = []
