@@ -127,19 +127,23 @@ def run_channel_daily_growth(spark: SparkSession, source_dir: str, target: str |
 
 
 def run_channel_growth_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening and closing level and net change per channel and Monday week."""
     return channel_growth_weekly(channel_daily_growth(load(spark, source_dir, "channel_subscribers")))
 
 
 def run_brand_content_type_daily(spark: SparkSession, source_dir: str,
                                  target: str | None = None) -> DataFrame:
+    """Views by content type per brand and Pacific day, from the latest fetch."""
     mart = brand_content_type_daily(load(spark, source_dir, "yt_content_types"))
     return write_table(mart, "brand_content_type_daily", target)
 
 
 def run_subscriber_gain_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers gained by clips versus the channel's reported gain, per brand and day."""
     retention, subs = load(spark, source_dir, "yt_video_retention", "channel_subscribers")
     return subscriber_gain_reconcile(retention, subs)
 
 
 def run_channel_content_type_mix_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly shorts, on-demand and live views per brand and their shares."""
     return content_type_mix_weekly(brand_content_type_daily(load(spark, source_dir, "yt_content_types")))

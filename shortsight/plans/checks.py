@@ -387,6 +387,7 @@ def source_key_violations(spark: SparkSession, source_dir: str,
 
 def run_source_freshness(spark: SparkSession, source_dir: str,
                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One status row per timed source from the age of its newest load time (UTC)."""
     return source_freshness({n: read_source(spark, n, source_dir) for n in LOAD_TIME}, as_of)
 
 
@@ -398,4 +399,5 @@ def run_source_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_source_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw table: rows with an incomplete or repeated grain key, and exact repeats."""
     return source_key_violations(spark, source_dir)

@@ -247,10 +247,12 @@ def build_feed(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_social_comment_feed(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """One current row per platform comment, linked to its clip."""
     return write_table(build_feed(spark, source_dir), "social_comment_feed", target)
 
 
 def run_comment_video_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clip each current comment belongs to and the rule priority that linked it."""
     comments, videos = load(spark, source_dir, "social_comments", "generated_videos")
     return comment_video_match(comments, video_dimension(videos))
 
@@ -263,24 +265,30 @@ def run_comment_timestamp_quarantine(spark: SparkSession, source_dir: str,
 
 
 def run_moderation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checked, flagged and removed current comments per brand, platform and reason."""
     return moderation_summary(build_feed(spark, source_dir))
 
 
 def run_comment_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments, replies, distinct commenters, flags and likes per clip, platform and day."""
     return comment_daily_activity(build_feed(spark, source_dir))
 
 
 def run_comment_thread_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per thread: replies, repliers, latest reply and the top comment's likes."""
     return comment_thread_summary(build_feed(spark, source_dir))
 
 
 def run_approx_unique_commenters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct commenters per clip and platform."""
     return approx_unique_commenters(build_feed(spark, source_dir))
 
 
 def run_comment_thread_depth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Depth and top-most reachable ancestor of every comment, by pointer jumping."""
     return comment_thread_depth(build_feed(spark, source_dir))
 
 
 def run_comment_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast top comments get their first reply, per clip and platform."""
     return comment_response_time(build_feed(spark, source_dir))

@@ -317,51 +317,63 @@ def run_short_daily_gains(spark: SparkSession, source_dir: str, target: str | No
 
 
 def run_observed_daily_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Non-negative gains against the previous observation, per publication and day."""
     return observed_daily_gains(*_catalog_and_pds(spark, source_dir))
 
 
 def run_pacific_daily_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest snapshot per brand, platform, platform video and Pacific day."""
     return pacific_daily_snapshots(load(spark, source_dir, "video_snapshots"))
 
 
 def run_collection_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last Pacific day collected per brand and platform, over every collected video."""
     return collection_bounds(load(spark, source_dir, "video_snapshots"))
 
 
 def run_instagram_permalinks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current permalink per brand and Instagram media id."""
     return instagram_permalinks(load(spark, source_dir, "instagram_queue"))
 
 
 def run_gains_metric_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed gains stacked in long form, one row per metric with a lifetime value."""
     return gains_metric_long(observed_daily_gains(*_catalog_and_pds(spark, source_dir)))
 
 
 def run_forward_filled_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime counters with the last observed value carried forward per metric."""
     return forward_filled_lifetimes(build_short_daily_gains(spark, source_dir))
 
 
 def run_counter_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observations below the previous non-NULL observation of the same series and metric."""
     return counter_corrections(pacific_daily_snapshots(load(spark, source_dir, "video_snapshots")))
 
 
 def run_snapshot_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per publication: spine days, days with and without a snapshot, labels, span."""
     return snapshot_gap_report(build_short_daily_gains(spark, source_dir))
 
 
 def run_brand_daily_gains_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard totals per brand, platform and Pacific day."""
     return brand_daily_gains_rollup(build_short_daily_gains(spark, source_dir))
 
 
 def run_top_gaining_videos_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ``top`` publications with the most views gained per brand and Monday week."""
     return top_gaining_videos_weekly(build_short_daily_gains(spark, source_dir))
 
 
 def run_cross_platform_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest lifetime views of each published clip per platform, side by side."""
     catalog, pds = _catalog_and_pds(spark, source_dir)
     return cross_platform_views(catalog, pds)
 
 
 def run_unmapped_series_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Collected platform videos no published, branded clip claims."""
     catalog, pds = _catalog_and_pds(spark, source_dir)
     return unmapped_series_report(pds, catalog)
 
@@ -386,6 +398,7 @@ def source_video_reuse(dimension: DataFrame, cross_views: DataFrame) -> DataFram
 
 
 def run_source_video_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clips cut, clips published, brands and latest views per long source video."""
     videos, snaps = load(spark, source_dir, "generated_videos", "video_snapshots")
     dimension = video_dimension(videos)
     catalog = published_platform_catalog(dimension)

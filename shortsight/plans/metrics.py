@@ -183,11 +183,13 @@ def run_video_daily_metrics_incremental(spark: SparkSession, source_dir: str,
 
 
 def run_video_daily_deltas(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Builds the signed daily deltas of six counters and replaces their table."""
     metrics = daily_metrics(load(spark, source_dir, "video_snapshots"))
     return write_table(daily_deltas(metrics), "video_daily_deltas", target)
 
 
 def run_video_lifecycle(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Builds the YouTube lifecycle by clip age and replaces its table."""
     snaps, videos = load(spark, source_dir, "video_snapshots", "generated_videos")
     rows = lifecycle_rows(daily_deltas(daily_metrics(snaps)), videos)
     return write_table(rows, "video_lifecycle", target)
@@ -246,13 +248,16 @@ def multiset_difference(left: DataFrame, right: DataFrame, key_cols: list[str],
 
 
 def run_platform_engagement_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled engagement rate per brand, platform and day."""
     return platform_engagement_daily(daily_metrics(load(spark, source_dir, "video_snapshots")))
 
 
 def run_late_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows collected more than a day after the day they are dated."""
     return late_snapshot_rows(load(spark, source_dir, "video_snapshots"))
 
 
 def run_lifecycle_age_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean YouTube view change by clip age, per brand."""
     snaps, videos = load(spark, source_dir, "video_snapshots", "generated_videos")
     return lifecycle_age_curve(lifecycle_rows(daily_deltas(daily_metrics(snaps)), videos))

@@ -142,14 +142,17 @@ def run_video_content(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_published_platform_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per published, branded clip and platform it went live on."""
     return published_platform_catalog(video_dimension(load(spark, source_dir, "generated_videos")))
 
 
 def run_clip_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clip length in seconds (plan-entry end minus start, rounded half away from zero"""
     return clip_durations(load(spark, source_dir, "generated_videos"))
 
 
 def run_publish_delay_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many minutes after the planned time each platform publication went live."""
     return publish_delay_stats(video_dimension(load(spark, source_dir, "generated_videos")))
 
 

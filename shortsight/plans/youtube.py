@@ -271,52 +271,64 @@ def build_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_youtube_insights_daily(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Retention beside traffic buckets per day and YouTube clip."""
     return write_table(build_insights(spark, source_dir), "youtube_insights_daily", target)
 
 
 def run_video_performance_summary(spark: SparkSession, source_dir: str,
                                   target: str | None = None) -> DataFrame:
+    """Scorecard per raw published YouTube clip row (repeated rows repeat)."""
     return write_table(build_summary(spark, source_dir), "video_performance_summary", target)
 
 
 def run_traffic_daily_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views per day and video in six named buckets, the rest, and a total."""
     return traffic_daily_pivot(load(spark, source_dir, "yt_traffic_sources"))
 
 
 def run_retention_daily_collapse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One retention row per day and video by column-wise maxima, plus a loop flag."""
     return retention_daily_collapse(load(spark, source_dir, "yt_video_retention"))
 
 
 def run_video_traffic_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime views per category and video, three exact rounded shares and a label."""
     return video_traffic_mix(load(spark, source_dir, "yt_traffic_sources"))
 
 
 def run_video_weighted_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """View-weighted retention and watch time (views > 5), subscribers, loops, tier."""
     return video_weighted_retention(load(spark, source_dir, "yt_video_retention"))
 
 
 def run_loop_video_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """YouTube clips that loop: loop days, first loop day, peak and measured days."""
     return loop_video_report(load(spark, source_dir, "yt_video_retention"))
 
 
 def run_views_source_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Traffic total, retention views and the lifetime counter per day and YouTube video."""
     traffic, retention, snaps = load(spark, source_dir, "yt_traffic_sources", "yt_video_retention",
                                      "video_snapshots")
     return views_source_reconcile(traffic, retention, snaps)
 
 
 def run_insights_completeness_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of clip-days complete, partial or pending per brand and day."""
     return insights_completeness_daily(build_insights(spark, source_dir))
 
 
 def run_discovery_retention_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clips, loops, views and mean retention per brand, discovery label and tier."""
     return discovery_retention_matrix(build_summary(spark, source_dir))
 
 
 def run_approx_retention_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily view percentage per brand."""
     return approx_retention_quantiles(load(spark, source_dir, "yt_video_retention"))
 
 
 def run_retention_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """View-weighted retention by days since the planned publish date, per brand."""
     retention, videos = load(spark, source_dir, "yt_video_retention", "generated_videos")
     return retention_by_age(retention, videos)

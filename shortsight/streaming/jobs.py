@@ -181,6 +181,7 @@ CONTENT_MART_SCHEMA = struct_of([
 
 def run_snapshot_stream_daily_metrics(spark: SparkSession, source_dir: str,
                                       folder: str | None = None) -> DataFrame:
+    """Appends the daily-metrics row of every arriving snapshot row (exactly once:"""
     folder = folder or new_run_folder(spark, "snapshot_stream_daily_metrics")
     snapshot_stream_daily_metrics(stream_source(spark, "video_snapshots", source_dir),
                                   f"{folder}/sink", f"{folder}/checkpoint")
@@ -189,6 +190,7 @@ def run_snapshot_stream_daily_metrics(spark: SparkSession, source_dir: str,
 
 def run_snapshot_stream_pacific_latest(spark: SparkSession, source_dir: str,
                                        folder: str | None = None) -> DataFrame:
+    """Keeps the latest snapshot per brand, platform, video and Pacific day; rows"""
     folder = folder or new_run_folder(spark, "snapshot_stream_pacific_latest")
     sink = KeyedLogSink(f"{folder}/sink", ["brand_id", "platform", "platform_video_id", "metric_date"],
                         PDS_SCHEMA)
@@ -199,6 +201,7 @@ def run_snapshot_stream_pacific_latest(spark: SparkSession, source_dir: str,
 
 def run_comment_stream_latest(spark: SparkSession, source_dir: str,
                               folder: str | None = None) -> DataFrame:
+    """Keeps the newest fetch of every comment: latest updated_at, then latest"""
     folder = folder or new_run_folder(spark, "comment_stream_latest")
     sink = KeyedLogSink(f"{folder}/sink", ["platform", "comment_id"], schema_of("social_comments"))
     comment_stream_latest(stream_source(spark, "social_comments", source_dir), sink,
@@ -208,6 +211,7 @@ def run_comment_stream_latest(spark: SparkSession, source_dir: str,
 
 def run_traffic_stream_upsert(spark: SparkSession, source_dir: str,
                               folder: str | None = None) -> DataFrame:
+    """Keeps the newest fetch per day, video and traffic source (NULL fetch time last)."""
     folder = folder or new_run_folder(spark, "traffic_stream_upsert")
     sink = KeyedLogSink(f"{folder}/sink", ["snapshot_date", "video_id", "traffic_source_type"],
                         schema_of("yt_traffic_sources"))
@@ -218,6 +222,7 @@ def run_traffic_stream_upsert(spark: SparkSession, source_dir: str,
 
 def run_content_type_stream_upsert(spark: SparkSession, source_dir: str,
                                    folder: str | None = None) -> DataFrame:
+    """Maintains the brand content-type table as fetches arrive."""
     folder = folder or new_run_folder(spark, "content_type_stream_upsert")
     kept = KeyedLogSink(f"{folder}/kept", ["brand_id", "metric_date", "_type"], KEPT_CONTENT_SCHEMA)
     mart = KeyedLogSink(f"{folder}/sink", ["brand_id", "metric_date"], CONTENT_MART_SCHEMA)
