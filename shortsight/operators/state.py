@@ -91,7 +91,7 @@ class PartitionedTable:
 
     def replace(self, df: DataFrame) -> None:
         """Writes the whole table."""
-        (self._balanced(df).write.mode("overwrite")
+        (self._balanced(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
            .partitionBy(self.partition_col).parquet(self.path))
 
     def upsert(self, batch: DataFrame, keys: Sequence[str], staging: str) -> None:

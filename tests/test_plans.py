@@ -19,7 +19,8 @@ def plan_text(df) -> str:
 @pytest.mark.parametrize("name", PLANNED)
 def test_no_python_no_nested_loops(spark, sf001, name):
     plan = plan_text(job(name)(spark, sf001))
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct",
+                "SinglePartition"):
         assert bad not in plan, f"{name} plans a {bad}"
 
 
