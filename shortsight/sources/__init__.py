@@ -4,6 +4,7 @@ from shortsight.sources.readers import (
     SchemaMismatch,
     publish,
     read_source,
+    read_source_jdbc,
     read_sources,
     source_path,
     validate_source,
@@ -12,5 +13,5 @@ from shortsight.sources.schemas import DDL, GRAIN_KEYS, LOAD_TIME, TABLES, schem
 
 __all__ = [
     "DDL", "GRAIN_KEYS", "LOAD_TIME", "TABLES", "SchemaMismatch", "publish",
-    "read_source", "read_sources", "schema_of", "source_path", "validate_source",
+    "read_source", "read_source_jdbc", "read_sources", "schema_of", "source_path", "validate_source",
 ]

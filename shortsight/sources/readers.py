@@ -47,6 +47,31 @@ def read_source(spark: SparkSession, name: str, location: str,
     return spark.read.schema(schema_of(name)).parquet(source_path(location, name))
 
 
+def read_source_jdbc(spark: SparkSession, name: str, url: str, table: str | None = None,
+                     properties: dict[str, str] | None = None, partition_column: str | None = None,
+                     lower_bound: int | None = None, upper_bound: int | None = None,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Raw table ``name`` read from a warehouse over JDBC, cast to its declared schema.
+
+    The caller supplies the JDBC driver on the classpath. With ``partition_column``
+    and bounds the read is split into ``num_partitions`` parallel range queries.
+    Missing declared columns fail the read, as for Parquet files.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table or name)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column)
+                        .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                        .option("numPartitions", str(num_partitions or 1)))
+    df = reader.load()
+    declared = schema_of(name)
+    missing = [f.name for f in declared.fields if f.name not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: columns absent from {table or name}: {missing}")
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
 def read_sources(spark: SparkSession, location: str, names=TABLES,
                  validate: bool = False) -> dict[str, DataFrame]:
     """Typed scans of several raw tables, keyed by table name."""
