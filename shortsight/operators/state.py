@@ -2,8 +2,8 @@
 
 Plain Parquet has no MERGE, and a table cannot be overwritten while it is read.
 Upserts therefore rewrite only the date partitions a batch touches, from a staged
-copy; history tables are written as numbered versions. Every step is idempotent,
-so a job stopped half-way is simply run again.
+copy; a history appends the versions each run closes and rewrites only the open
+ones. Every step is idempotent, so a job stopped half-way is simply run again.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from shortsight.functions.columns import surrogate_key
 from shortsight.operators.dedup import latest_per_key
@@ -127,34 +127,54 @@ def _in_values(col: Column, values: list) -> Column | None:
     return cond
 
 
-class VersionedTable:
-    """A table stored as numbered full versions plus a manifest of committed ones.
+class HistoryTable:
+    """A type-2 history kept as append-only closed versions plus the open ones.
 
-    A version is recorded in the manifest only after its files are committed, so
-    a half-written version is invisible and is overwritten by the next attempt.
+    Closed versions never change, so a run appends only the versions it closed
+    (``closed/run=<n>``) and rewrites only the open set (``open/run=<n>``). A run is
+    recorded in the manifest after both are committed; readers ignore anything
+    newer, so a stopped run is invisible and simply redone.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
+        self.schema = schema
 
-    def _manifest(self) -> DataFrame | None:
-        return _read_or_none(self.spark, f"{self.path}/_manifest")
+    def current_run(self) -> int | None:
+        m = _read_or_none(self.spark, f"{self.path}/_manifest")
+        return None if m is None else m.agg(F.max("run")).first()[0]
 
-    def current_version(self) -> int | None:
-        m = self._manifest()
-        return None if m is None else m.agg(F.max("version")).first()[0]
+    def read_open(self) -> DataFrame | None:
+        run = self.current_run()
+        if run is None:
+            return None
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/open/run={run}")
 
     def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(f"{self.path}/v={v}")
-
-    def write(self, df: DataFrame) -> DataFrame:
-        v = (self.current_version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/v={v}")
-        (self.spark.createDataFrame([(v,)], "version int")
+        run = self.current_run()
+        if run is None:
+            return None
+        closed = (self.spark.read.schema(StructType([*self.schema.fields,
+                                                     StructField("run", IntegerType())]))
+                      .parquet(f"{self.path}/closed")
+                      .where(F.col("run") <= F.lit(run)).drop("run"))
+        return closed.unionByName(self.read_open())
+
+    def apply(self, current: DataFrame, tracked: Sequence[str], key: str = "id",
+              updated_at: str = "updated_at") -> None:
+        """Runs one snapshot of ``current`` against the open versions."""
+        run = (self.current_run() or 0) + 1
+        nxt = scd2_apply(self.read_open(), current, tracked, key, updated_at).cache()
+        try:
+            nxt.where(F.col("valid_to").isNotNull()).write.mode("overwrite").parquet(
+                f"{self.path}/closed/run={run}")
+            nxt.where(F.col("valid_to").isNull()).write.mode("overwrite").parquet(
+                f"{self.path}/open/run={run}")
+        finally:
+            nxt.unpersist()
+        (self.spark.createDataFrame([(run,)], "run int")
              .write.mode("append").parquet(f"{self.path}/_manifest"))
-        return self.spark.read.parquet(f"{self.path}/v={v}")
 
 
 # History bookkeeping columns added to the tracked clip columns.

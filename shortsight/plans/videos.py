@@ -5,11 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from shortsight.functions.columns import json_span, pacific_date
 from shortsight.operators.dedup import latest_per_key
 from shortsight.operators.reshape import unpivot_platforms
-from shortsight.operators.state import VersionedTable, scd2_apply
+from shortsight.operators.state import HistoryTable
+from shortsight.sources import schema_of
 from shortsight.plans.common import load, write_table
 from shortsight.session import new_run_folder
 
@@ -118,11 +120,18 @@ def publish_delay_stats(dimension: DataFrame) -> DataFrame:
                        F.count(F.when(F.col("delay_minutes") > 60, 1)).alias("late_over_hour")))
 
 
-def history_versions(history_path: str, videos: DataFrame) -> VersionedTable:
+def history_schema():
+    """Columns of the clip history: version id, tracked clip columns, validity."""
+    clip = {f.name: f for f in schema_of("generated_videos").fields}
+    return StructType([StructField("version_id", StringType()), *[clip[c] for c in HISTORY_TRACKED],
+                       StructField("valid_from", TimestampNTZType()),
+                       StructField("valid_to", TimestampNTZType())])
+
+
+def history_versions(history_path: str, videos: DataFrame) -> HistoryTable:
     """Applies the clip rows to the stored history as one snapshot run."""
-    table = VersionedTable(videos.sparkSession, history_path)
-    nxt = scd2_apply(table.read(), videos, HISTORY_TRACKED)
-    table.write(nxt)
+    table = HistoryTable(videos.sparkSession, history_path, history_schema())
+    table.apply(videos, HISTORY_TRACKED)
     return table
 
 

@@ -25,7 +25,7 @@ def test_history_versions(spark, tmp_path):
     path = str(tmp_path / "history")
     for run in (run1, run2, run3, run4):
         videos.history_versions(path, run)
-    hist = videos.VersionedTable(spark, path).read()
+    hist = videos.HistoryTable(spark, path, videos.history_schema()).read()
     one = rows_of(hist.where(F.col("id") == 1), ["valid_from"])
     assert [(r["valid_from"], r["valid_to"], r["generated_title"]) for r in one] == [
         (t1, t2, "a"), (t2, None, "a")]
