@@ -162,10 +162,20 @@ class HistoryTable:
         return closed.unionByName(self.read_open())
 
     def apply(self, current: DataFrame, tracked: Sequence[str], key: str = "id",
-              updated_at: str = "updated_at") -> None:
-        """Runs one snapshot of ``current`` against the open versions."""
+              updated_at: str = "updated_at") -> bool:
+        """Runs one snapshot of ``current`` against the open versions.
+
+        Returns False, writing nothing, when no row is newer than its open version.
+        """
         run = (self.current_run() or 0) + 1
-        nxt = scd2_apply(self.read_open(), current, tracked, key, updated_at).cache()
+        open_versions = self.read_open()
+        nxt = scd2_apply(open_versions, current, tracked, key, updated_at).cache()
+        if open_versions is not None and nxt.where(F.col("valid_to").isNotNull()).limit(1).count() == 0:
+            # nothing closed means nothing opened either: every open key keeps its version
+            opened = nxt.join(open_versions.select("version_id"), "version_id", "left_anti").limit(1).count()
+            if opened == 0:
+                nxt.unpersist()
+                return False
         try:
             nxt.where(F.col("valid_to").isNotNull()).write.mode("overwrite").parquet(
                 f"{self.path}/closed/run={run}")
@@ -175,6 +185,7 @@ class HistoryTable:
             nxt.unpersist()
         (self.spark.createDataFrame([(run,)], "run int")
              .write.mode("append").parquet(f"{self.path}/_manifest"))
+        return True
 
 
 # History bookkeeping columns added to the tracked clip columns.

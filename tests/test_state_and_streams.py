@@ -46,6 +46,14 @@ def test_history_batch_equals_one_run_per_time(spark):
     assert all_at_once.where(F.col("valid_to").isNull()).count() == 1
 
 
+def test_history_rerun_writes_nothing(spark, sf001, tmp_path):
+    raw = read_source(spark, "generated_videos", sf001)
+    table = videos.history_versions(str(tmp_path / "h"), raw)
+    before = table.current_run()
+    assert table.apply(raw, videos.HISTORY_TRACKED) is False
+    assert table.current_run() == before
+
+
 def test_history_job_rerun_is_stable(spark, sf001):
     hist = videos.run_video_history(spark, sf001)
     assert hist.groupBy("id", "valid_from").count().where("count > 1").count() == 0
