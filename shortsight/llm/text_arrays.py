@@ -128,3 +128,28 @@ def int_lists(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
     lists = [pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values))
              for values, starts in parts]
     return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+
+
+_BYTE_CODES = np.random.default_rng(2024).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2)
+_BYTE_CODES += np.uint64(1)
+_BASE = 0x9E3779B97F4A7C15
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every ``length`` bytes in a row, by the byte they start at.
+
+    Hashes of runs of 1, 2, 4, ... bytes are built from the one before and put together.
+    """
+    n = len(data) - length + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    run, size, out, done = _BYTE_CODES[data], 1, None, 0
+    while True:
+        if length & size:
+            part = run[done:done + n]
+            out = part.copy() if out is None else out * np.uint64(pow(_BASE, size, 1 << 64)) + part
+            done += size
+        if done == length:
+            return out
+        run = run[:-size] * np.uint64(pow(_BASE, size, 1 << 64)) + run[size:]
+        size *= 2
