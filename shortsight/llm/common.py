@@ -12,11 +12,21 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Lets Spark delete the shuffle files of a query as soon as the query has ended.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder on shared storage and return a scan of it.
 
-    Later steps then read files instead of recomputing, also after executors are lost.
+    Later steps then read files instead of recomputing, also after executors are lost, and
+    the shuffles behind the table are deleted.
     """
-    folder = new_run_folder(df.sparkSession, job)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder, before = new_run_folder(spark, job), spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(folder)

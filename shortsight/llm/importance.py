@@ -165,3 +165,9 @@ def run_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The selection among all documents: doc_id, log_weight, selected."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
     return resample(documents, read_table(spark, source_dir, "labels")).drop("text")
+
+
+def select_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The selected rows of ``documents``, with their own columns."""
+    own = documents.select("doc_id", "text", F.struct(*documents.columns).alias("_own"))
+    return resample(own, labels).where("selected").select("_own.*")

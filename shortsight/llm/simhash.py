@@ -128,3 +128,12 @@ def run_simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     found = near_duplicates(read_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def drop_duplicates(documents: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each group of near-duplicates: the one that gives the group its
+    component_id. Rows without a doc_id can't be told apart by it and all stay."""
+    named = F.col("doc_id").isNotNull()
+    first = near_duplicates(documents).where("doc_id = component_id").select("doc_id")
+    kept = documents.where(named).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(documents.where(~named))
