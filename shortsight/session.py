@@ -33,17 +33,16 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Written tables, stream checkpoints and lineage cuts live below it, so they
-    survive the loss of any executor. Without that setting the session's
-    warehouse folder (``spark.sql.warehouse.dir``) is used instead, and the
-    Spark context's checkpoint folder is set below it for ``checkpoint()``.
+    survive the loss of any executor. Without that setting a folder in the session's
+    warehouse (``spark.sql.warehouse.dir``) is used instead. The answer depends on the
+    settings alone, so every call in every session finds the same folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    root = f"{warehouse}/shortsight-state"
-    spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shortsight-state"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/checkpoints")
+    return root.rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:
