@@ -30,6 +30,7 @@ from shortsight.llm.text_arrays import (
     flat_bytes,
     gather,
     int_lists,
+    marks_after_letters,
     number,
     slices,
 )
@@ -136,14 +137,15 @@ class Codec:
 
 
 def pieces_before_spaces(texts: pa.Array) -> Words:
-    """Texts cut before each space that follows an ASCII character other than white space.
+    """Texts cut before each space that follows an ASCII character other than white space,
+    and before each punctuation mark that follows an ASCII letter.
 
     No match of the split pattern reaches across such a place, so the pieces can be
     encoded apart, and most of them recur.
     """
     data, where = flat_bytes(texts)
     start = np.zeros(len(data) + 1, dtype=bool)
-    start[1:-1] = (data[1:] == 32) & _VISIBLE_ASCII[data[:-1]]
+    start[1:-1] = (data[1:] == 32) & _VISIBLE_ASCII[data[:-1]] | marks_after_letters(data)
     start[where] = True
     starts = np.flatnonzero(start[:-1])
     return number(data, starts, np.searchsorted(starts, where))
@@ -181,8 +183,16 @@ def round_trip(documents: DataFrame, path: str) -> DataFrame:
     Columns of these names are replaced. A NULL or empty text has no ids and no bytes;
     repeated rows each get their own result.
     """
-    encoded = documents.withColumn("token_ids", encode(F.col("text"), path))
-    return encoded.withColumn("decoded", decode(F.col("token_ids"), path))
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = codec(path, SPLIT_PATTERN)
+        for texts in batches:
+            ids = own.encode(texts)
+            yield pa.StructArray.from_arrays([ids, own.decode(ids).cast(pa.binary())],
+                                             ["token_ids", "decoded"])
+
+    return documents.withColumn("_both", both("text")).withColumns({
+        "token_ids": F.col("_both.token_ids"), "decoded": F.col("_both.decoded")}).drop("_both")
 
 
 def vocabulary_path(folder: str | None = None, name: str = RANK_FILE) -> str:

@@ -69,6 +69,15 @@ def number(data: np.ndarray, starts: np.ndarray, rows: np.ndarray) -> Words:
     return Words(coded.indices.to_numpy(), coded.dictionary, rows)
 
 
+_LETTERS = byte_set((65, 90), (97, 122))
+_MARKS = byte_set((33, 47), (58, 64), (91, 96), (123, 126))
+
+
+def marks_after_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes but the first are ASCII punctuation right behind an ASCII letter."""
+    return _MARKS[data[1:]] & _LETTERS[data[:-1]]
+
+
 def word_mask(data: np.ndarray, where: np.ndarray, inside: np.ndarray):
     """Which bytes belong to words, and at which bytes words start; none spans two texts."""
     kept = inside[data]
@@ -102,7 +111,7 @@ class TokenCache:
     numbers. At most ``most`` pieces are remembered; others are encoded again in each slice.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], most: int = 800_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], most: int = 400_000):
         self.encode, self.most, self.known = encode, most, {}
 
     def ids(self, found: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortsight.llm.common import read_table
-from shortsight.llm.text_arrays import TokenCache, byte_set, slices, words
+from shortsight.llm.text_arrays import (
+    LOWER,
+    TokenCache,
+    Words,
+    byte_set,
+    flat_bytes,
+    marks_after_letters,
+    number,
+    slices,
+    word_mask,
+)
 from shortsight.session import new_run_folder
 
 BLOCK_IDS = 1 << 16
@@ -39,10 +49,19 @@ BLOCK_SCHEMA = """file int, block_start bigint, n_ids int, planes array<binary>,
     doc_ids array<bigint>, doc_starts array<bigint>, doc_lengths array<bigint>"""
 
 
+def pieces(texts: pa.Array) -> Words:
+    """Texts cut at blanks and before punctuation that follows a letter, A-Z lower-cased."""
+    data, where = flat_bytes(texts)
+    kept, starts = word_mask(data, where, ~_BLANKS)
+    starts = np.union1d(starts, np.flatnonzero(marks_after_letters(data)) + 1)
+    before = np.cumsum(kept, dtype=np.int64)
+    return number(LOWER[data[kept]], before[starts] - 1, np.searchsorted(starts, where))
+
+
 @lru_cache(maxsize=2)
 def word_tokens(path: str) -> TokenCache:
-    """Ids by blank-separated piece. The tokenizer drops white space and never joins text
-    across it, so pieces can be encoded apart."""
+    """Ids by piece. The tokenizer lower-cases texts, drops white space and never joins text
+    across it or letters with punctuation behind them, so pieces can be encoded apart."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -119,7 +138,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
         for batch in batches:
             for first, texts in _numbered(slices(batch.column("text"))):
-                own, starts = cache.ids(words(texts, ~_BLANKS))
+                own, starts = cache.ids(pieces(texts))
                 # Every document gets its end id behind its own ids.
                 own = np.insert(own.astype("<u4"), starts[1:], end_id)
                 starts = starts + np.arange(len(starts))
