@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints that differ in at most two bits.
 
-A fingerprint is cut into segments of four bits and mapped to the number of set bits in each.
+A fingerprint is cut into segments of two bits and mapped to the number of set bits in each.
 The Manhattan distance of two such count vectors never exceeds the number of differing bits,
 so fingerprints that link lie within two steps of each other on the grid of count vectors.
 Every fingerprint is placed on its own cell and on the cells one step away: two fingerprints
@@ -23,7 +23,7 @@ from shortsight.llm.text_arrays import LOWER, byte_set, flat_bytes, slices, word
 
 SHINGLE_WORDS = 3
 SEED = 42
-SEGMENT_BITS = 4
+SEGMENT_BITS = 2
 
 _WORD_BYTES = ~byte_set((9, 13), (32, 32))
 
@@ -70,20 +70,19 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return of(text)
 
 
-def _counts(bits: Column) -> Column:
-    """Set bits per segment, each count in the segment's own four bits."""
-    last = F.lit(0x1111111111111111)  # the last bit of every segment
-    one, *more = (F.shiftrightunsigned(bits, k).bitwiseAND(last) for k in range(SEGMENT_BITS))
-    return sum(more, one)
-
-
 def _cells(bits: Column) -> Column:
-    """The cell of a fingerprint and the cells one step away."""
-    cell, near = _counts(bits), []
+    """The cell of a fingerprint and the cells one step away.
+
+    A cell is written like a fingerprint, with each segment's count (00, 01 or 10) in its place.
+    """
+    last = F.lit(0x5555555555555555)  # the last bit of every segment
+    high = F.shiftrightunsigned(bits, 1)
+    two = F.shiftleft(bits.bitwiseAND(high).bitwiseAND(last), 1)
+    cell, near = two.bitwiseOR(bits.bitwiseXOR(high).bitwiseAND(last)), []
     for shift in range(0, 64, SEGMENT_BITS):
-        count = F.shiftrightunsigned(cell, shift).bitwiseAND(F.lit(15))
-        near += [F.when(count < SEGMENT_BITS, cell + F.lit(1 << shift)),
-                 F.when(count > 0, cell - F.lit(1 << shift))]
+        count = F.shiftrightunsigned(cell, shift).bitwiseAND(F.lit(3))
+        near += [F.when(count < 2, cell.bitwiseXOR(F.shiftleft(F.lit(1).cast("bigint"), shift))),  # 0 and 1
+                 F.when(count > 0, cell.bitwiseXOR(F.shiftleft(F.lit(3).cast("bigint"), shift)))]  # 1 and 2
     return F.array_compact(F.array(cell, *near))
 
 
