@@ -185,11 +185,11 @@ def round_trip(documents: DataFrame, path: str) -> DataFrame:
     """
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = codec(path, SPLIT_PATTERN)
+        own, names = codec(path, SPLIT_PATTERN), ["token_ids", "decoded"]
         for texts in batches:
-            ids = own.encode(texts)
-            yield pa.StructArray.from_arrays([ids, own.decode(ids).cast(pa.binary())],
-                                             ["token_ids", "decoded"])
+            parts = [own.encode(part) for part in slices(texts, 4 << 20)] or [own.encode(texts)]
+            yield pa.concat_arrays([pa.StructArray.from_arrays(
+                [ids, own.decode(ids).cast(pa.binary())], names) for ids in parts])
 
     return documents.withColumn("_both", both("text")).withColumns({
         "token_ids": F.col("_both.token_ids"), "decoded": F.col("_both.decoded")}).drop("_both")
