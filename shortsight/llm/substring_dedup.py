@@ -98,16 +98,22 @@ class Chunk:
         self.left = np.repeat(self.ends, self.sizes) - np.arange(len(self.data))
         self.doc = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.sizes)
 
-    def strings(self, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def strings(self, places: np.ndarray, length: int, chosen: range | None = None, shift: int = 0):
         """The distinct strings at ``places``: sorted hashes, the first document of each, and
-        which one each place has."""
+        which one each place has. With ``chosen``, only those in these buckets."""
         hashes = window_hashes(self.data, length)[places]
-        order = np.argsort(hashes, kind="stable")
+        if chosen is not None:
+            bucket = hashes >> np.uint64(shift)
+            own = (bucket >= chosen.start) & (bucket < chosen.stop)
+            hashes, places = hashes[own], places[own]
+        order = np.argsort(hashes)
         ranked = hashes[order]
         fresh = np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)]
         which = np.empty(len(order), np.int64)
         which[order] = np.cumsum(fresh) - 1
-        return ranked[fresh], self.doc[places[order[fresh]]], which
+        docs = self.doc[places[order]]
+        first = np.minimum.reduceat(docs, np.flatnonzero(fresh)) if len(docs) else docs
+        return ranked[fresh], first, which
 
     def cover(self) -> np.ndarray:
         chosen = np.zeros(PERIOD, bool)
@@ -116,7 +122,7 @@ class Chunk:
         return np.flatnonzero(inside)
 
     def suspects(self, marks: dict[int, bytes], shift: int) -> np.ndarray:
-        """Places of 50-byte strings that reach over a shared cover position."""
+        """Where 50-byte strings start that reach over a shared cover position, as a mask."""
         places = self.cover()
         hashes, first, which = self.strings(places, COVER_LENGTH)
         shared = _read_marks(hashes, marks, shift)
@@ -124,7 +130,7 @@ class Chunk:
         near = np.zeros(len(self.data) + PERIOD + 1, np.int32)
         near[places[shared[which]] + 1] = 1
         near = np.cumsum(near)
-        return np.flatnonzero((near[PERIOD:-1] > near[:-PERIOD - 1]) & (self.left >= LENGTH))
+        return (near[PERIOD:-1] > near[:-PERIOD - 1]) & (self.left >= LENGTH)
 
 
 def _buckets(hashes: np.ndarray, shift: int) -> Iterator[tuple[int, slice]]:
@@ -158,9 +164,9 @@ def _rank(group: pa.Table) -> pa.Table:
         found = same | np.append(same[1:], False)
     else:
         docs = np.concatenate([_expand(r["docs"], n) for r, n in zip(rows, counts, strict=True)])
-        order = np.lexsort((docs, keys))
+        order = np.argsort(keys)
         fresh = np.append(True, np.diff(keys[order]) != 0)
-        least = docs[order][np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
+        least = np.minimum.reduceat(docs[order], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]
         found = docs[order] > least
     marks = np.zeros(len(keys), bool)
     marks[order] = found
@@ -186,16 +192,22 @@ def _marks(row: dict, column: str) -> dict[int, bytes]:
     return {m["bucket"]: m["marks"] for m in row[column] or []}
 
 
-def _key_rows(chunk: Chunk, hashes: np.ndarray, docs: np.ndarray | None, shift: int,
-              chosen: range | None = None) -> Iterator[pa.RecordBatch]:
+def _key_rows(chunk: Chunk, hashes: np.ndarray, docs: np.ndarray | None,
+              shift: int) -> Iterator[pa.RecordBatch]:
     for bucket, part in _buckets(hashes, shift):
-        if chosen is None or bucket in chosen:
-            own = hashes[part]
-            steps = np.append(own[:1], np.diff(own))
-            yield _table([("bucket", pa.int32()), ("chunk", pa.int64()), ("hashes", pa.binary()),
-                          ("docs", pa.binary())],
-                         [[bucket], [chunk.key], [len(own).to_bytes(8, "little") + _squeeze(steps)],
-                          [None if docs is None else _squeeze(docs[part])]])
+        own = hashes[part]
+        steps = np.append(own[:1], np.diff(own))
+        yield _table([("bucket", pa.int32()), ("chunk", pa.int64()), ("hashes", pa.binary()),
+                      ("docs", pa.binary())],
+                     [[bucket], [chunk.key], [len(own).to_bytes(8, "little") + _squeeze(steps)],
+                      [None if docs is None else _squeeze(docs[part])]])
+
+
+def _suspect_places(chunk: Chunk, row: dict) -> np.ndarray:
+    import zstandard
+
+    mask = zstandard.ZstdDecompressor().decompress(row["suspects"])
+    return np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8), count=len(chunk.data)))
 
 
 def _with_marks(chunks: DataFrame, marks: DataFrame, column: str) -> DataFrame:
@@ -221,26 +233,36 @@ def find_repeats(documents: DataFrame) -> DataFrame:
         yield from _key_rows(chunk, chunk.strings(chunk.cover(), COVER_LENGTH)[0], None, shift)
 
     shared = store(_each(chunks, _KEYS, cover_keys).groupBy("bucket").applyInArrow(_rank, _MARKS), "repeats")
-    chunks = store(_with_marks(chunks, shared, "shared"), "repeats")
+
+    def mark(chunk: Chunk, row: dict) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        mask = np.packbits(chunk.suspects(_marks(row, "shared"), shift)).tobytes()
+        yield _table([("chunk", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                      ("sizes", pa.list_(pa.int64())), ("text", pa.binary()), ("suspects", pa.binary())],
+                     [[row["chunk"]], [row["doc_ids"]], [row["sizes"]], [row["text"]],
+                      [zstandard.ZstdCompressor(level=1).compress(mask)]])
+
+    chunks = store(_each(_with_marks(chunks, shared, "shared"), f"{_CHUNK}, suspects binary", mark), "repeats")
     earlier = None
     for k in range(PASSES):
         chosen = range((k << bits) // PASSES, ((k + 1) << bits) // PASSES)
 
         def keys(chunk: Chunk, row: dict, chosen: range = chosen) -> Iterator[pa.RecordBatch]:
-            hashes, first, _ = chunk.strings(chunk.suspects(_marks(row, "shared"), shift), LENGTH)
-            yield from _key_rows(chunk, hashes, chunk.ids[first], shift, chosen)
+            hashes, first, _ = chunk.strings(_suspect_places(chunk, row), LENGTH, chosen, shift)
+            yield from _key_rows(chunk, hashes, chunk.ids[first], shift)
 
         found = store(_each(chunks, _KEYS, keys).groupBy("bucket").applyInArrow(_rank, _MARKS), "repeats")
         earlier = found if earlier is None else earlier.unionByName(found)
 
     def cut(chunk: Chunk, row: dict) -> Iterator[pa.RecordBatch]:
-        places = chunk.suspects(_marks(row, "shared"), shift)
+        places = _suspect_places(chunk, row)
         hashes, first, which = chunk.strings(places, LENGTH)
         before = _read_marks(hashes, _marks(row, "earlier"), shift)[which]
         before |= chunk.ids[chunk.doc[places]] > chunk.ids[first[which]]
         edge = np.zeros(len(chunk.data) + 1, np.int64)
-        np.add.at(edge, places[before], 1)
-        np.add.at(edge, places[before] + LENGTH, -1)
+        edge[places[before]] += 1  # places are distinct
+        edge[places[before] + LENGTH] -= 1
         gone = np.cumsum(edge)[:-1] > 0
         starts = gone.copy()
         starts[1:] &= ~gone[:-1] | (np.diff(chunk.doc) != 0)
