@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -63,12 +62,17 @@ def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(batch)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
+
+
 def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
+    """The table at ``path``; None when its last full write never ended or there was none."""
+    if not _exists(spark, f"{path}/_SUCCESS"):
         return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 class PartitionedTable:
@@ -113,9 +117,21 @@ class PartitionedTable:
             return
         merged = upsert_by_key(current.where(touched_filter), batch, keys)
         merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(self.schema).parquet(staging)
+        self.recover(staging)
+
+    def recover(self, staging: str) -> None:
+        """Writes a complete staged copy into the table and empties it.
+
+        Call it before the table's latest date is read: a load that stopped while it
+        replaced partitions may have stored a later day but not an earlier one, and
+        the staged copy still holds both. Writing it twice changes nothing.
+        """
+        staged = _read_or_none(self.spark, staging, self.schema)
+        if staged is None or staged.isEmpty():
+            return
         (self._balanced(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(self.partition_col).parquet(self.path))
+        self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(staging)
 
 
 def _in_values(col: Column, values: list) -> Column | None:

@@ -310,7 +310,8 @@ def source_freshness(sources: Mapping[str, DataFrame], as_of: dt.datetime = DEFA
                      warn_hours: float = FRESHNESS_WARN_HOURS,
                      error_hours: float = FRESHNESS_ERROR_HOURS) -> DataFrame:
     """One status row per timed source from the age of its newest load time (UTC)."""
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz").cast("timestamp")
+    # As text, because a datetime literal would be read in the driver's own time zone.
+    as_of_ts = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz").cast("timestamp")
     rows = []
     for name, col in LOAD_TIME.items():
         newest = sources[name].agg(F.max(F.col(col).cast("timestamp")).alias("max_loaded_at"))

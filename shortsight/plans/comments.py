@@ -137,34 +137,16 @@ def comment_thread_summary(feed: DataFrame) -> DataFrame:
         F.max("generated_video_id").alias("generated_video_id"))
 
 
-def approx_unique_commenters(feed: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct commenters per clip and platform.
+def approx_unique_commenters(feed: DataFrame, log2_entries: int = 14) -> DataFrame:
+    """Approximate distinct commenters per clip and platform, in one pass at any size.
 
-    A HyperLogLog++ sketch (relative error ``rsd``) serves large groups; groups the
-    sketch puts below ``exact_below`` are counted exactly, because small counts
-    must be exact. The exact pass only touches rows of those small groups.
+    A theta sketch holds up to ``2 ** log2_entries`` hashes: groups below that are
+    counted exactly, larger ones with a relative error below 1% as a rule.
     """
-    keys = ["generated_video_id", "platform"]
-    approx = feed.groupBy(*keys).agg(
-        F.approx_count_distinct("commenter_name", rsd).alias("_approx"),
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg("commenter_name", log2_entries))
+    return feed.groupBy("generated_video_id", "platform").agg(
+        F.coalesce(estimate, F.lit(0)).cast("long").alias("commenters_approx"),
         F.count(F.lit(1)).alias("comments"))
-    small = approx.where(F.col("_approx") < exact_below).select(
-        *[F.col(x).alias(f"_s_{x}") for x in keys])
-    in_small = None
-    for x in keys:
-        term = F.col(x).eqNullSafe(F.col(f"_s_{x}"))
-        in_small = term if in_small is None else in_small & term
-    exact = (feed.join(small, in_small, "left_semi")
-                 .groupBy(*keys).agg(F.count_distinct("commenter_name").alias("_exact"))
-                 .select(*[F.col(x).alias(f"_e_{x}") for x in keys], "_exact"))
-    matched = None
-    for x in keys:
-        term = F.col(x).eqNullSafe(F.col(f"_e_{x}"))
-        matched = term if matched is None else matched & term
-    joined = approx.join(exact, matched, "left")
-    return joined.select(*keys,
-                         F.coalesce(F.col("_exact"), F.col("_approx")).cast("long").alias("commenters_approx"),
-                         "comments")
 
 
 def comment_thread_depth(feed: DataFrame, checkpoint_every: int = 1) -> DataFrame:
@@ -212,7 +194,7 @@ def comment_thread_depth(feed: DataFrame, checkpoint_every: int = 1) -> DataFram
         "platform", "comment_id",
         F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
         F.when(F.col("done"), F.col("root")).alias("root_comment_id"),
-        F.when(F.col("done"), F.col("orphan")).alias("orphan"))
+        (F.col("done") & F.col("orphan")).alias("orphan"))
 
 
 def comment_response_time(feed: DataFrame) -> DataFrame:

@@ -140,6 +140,7 @@ def lifecycle_age_curve(lifecycle: DataFrame) -> DataFrame:
 def load_metrics_incrementally(table: PartitionedTable, snapshots: DataFrame, staging: str,
                                lookback_days: int = 0) -> None:
     """One restartable run: reload from the stored latest day and replace by key."""
+    table.recover(staging)
     batch, _ = incremental_slice(daily_metrics(snapshots), table.read(), "snapshot_date",
                                  lookback_days)
     table.upsert(batch, METRICS_KEY, staging)
@@ -152,6 +153,7 @@ def load_lifecycle_incrementally(table: PartitionedTable, snapshots: DataFrame,
     Only the reloaded days are sorted: each series contributes its last older row
     as the baseline of its first reloaded delta.
     """
+    table.recover(staging)
     youtube = daily_metrics(snapshots).where(F.col("channel_type") == F.lit("youtube"))
     stored = table.read()
     mark = latest_mark(stored, "snapshot_date")

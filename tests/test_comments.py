@@ -76,7 +76,7 @@ def test_thread_depth_orphans_and_cycles(spark):
     assert got[("youtube", "t")] == (0, "t", False)
     assert got[("youtube", "r2")] == (2, "t", False)
     assert got[("youtube", "o1")] == (1, "o", True)
-    assert got[("youtube", "x")] == (None, None, None)
+    assert got[("youtube", "x")] == (None, None, False)   # a cycle lacks no parent
     assert got[("instagram", "r1")] == (0, "r1", True)   # parents are looked up on the same platform
 
 
@@ -104,8 +104,11 @@ def test_approximate_commenters_exact_when_small(spark):
     videos = [video(1, youtube_video_id="y1")]
     rows = [comment("youtube", f"c{i}", video_id="y1", author=f"user{i % 40}") for i in range(400)]
     rows += [comment("youtube", f"d{i}", video_id="y2", author=f"user{i}") for i in range(3000)]
+    rows += [comment("facebook", f"e{i}", author=None) for i in range(3)]
     src = write_sources(spark, {"generated_videos": videos, "social_comments": rows})
-    out = {r["generated_video_id"]: r for r in rows_of(comments.run_approx_unique_commenters(spark, src))}
+    found = rows_of(comments.run_approx_unique_commenters(spark, src))
+    out = {r["generated_video_id"]: r for r in found if r["platform"] == "youtube"}
+    assert [(r["commenters_approx"], r["comments"]) for r in found if r["platform"] == "facebook"] == [(0, 3)]
     assert out[1]["commenters_approx"] == 40 and out[1]["comments"] == 400
     assert abs(out[None]["commenters_approx"] - 3000) <= 150 and out[None]["comments"] == 3000
 

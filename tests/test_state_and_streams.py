@@ -7,9 +7,10 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from builders import frame, rows_of, snapshot, ts, video, write_sources
-from shortsight.operators.state import scd2_apply
+from shortsight.operators.state import PartitionedTable, scd2_apply
 from shortsight.plans import channels, checks, comments, gains, metrics, videos
 from shortsight.sources import SchemaMismatch, read_source, validate_source
 from shortsight.streaming import jobs
@@ -176,3 +177,20 @@ def test_log_sink_compaction_keeps_the_table(spark, tmp_path):
     assert sorted(tuple(r) for r in sink.read(spark).collect()) == [(1, 5), (2, 7), (3, 3)]
     assert sink.compact(spark) == 2 and sink.compact(spark) == 2
     assert sorted(tuple(r) for r in sink.read(spark).collect()) == [(1, 5), (2, 7), (3, 3)]
+
+
+def test_stopped_upsert_is_finished_on_the_next_run(spark, tmp_path):
+    schema = StructType.fromDDL("d date, k int, v int")
+    table = PartitionedTable(spark, str(tmp_path / "table"), "d", schema)
+    days = [dt.date(2024, 1, n) for n in (1, 2, 3)]
+    staging = str(tmp_path / "staging")
+    # The last run staged days 2 and 3 and stopped when it had stored only day 3.
+    table.replace(spark.createDataFrame([(days[0], 1, 1), (days[2], 1, 3)], schema))
+    spark.createDataFrame([(days[1], 1, 2), (days[2], 1, 3)], schema).write.parquet(staging)
+    table.recover(staging)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(d, 1, n + 1) for n, d in enumerate(days)]
+    assert spark.read.parquet(staging).isEmpty()
+    # A table whose full write never ended counts as absent.
+    spark.createDataFrame([(days[0], 1, 1)], schema).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy("d").parquet(str(tmp_path / "cut"))
+    assert PartitionedTable(spark, str(tmp_path / "cut"), "d", schema).read() is None
