@@ -50,9 +50,8 @@ def test_simhash_groups_match_all_pairs(spark):
     got = {r.doc_id: (r.bits % 2**64, r.component_id) for r in found.collect()}
     marks = []
     for text in texts:
-        words = (text or "").split()
-        hashes = [xxhash.xxh64_intdigest(" ".join(words[k:k + 3]).replace("Ö", "Ö").lower()
-                                         if "Ö" not in (text or "") else " ".join(words[k:k + 3]).replace("B", "b"), 42)
+        words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[k:k + 3]), 42)
                   for k in range(max(1, len(words) - 2))] if words else []
         marks.append(sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes)))
     near = [[j for j, m in enumerate(marks) if (m ^ own).bit_count() <= 2] for own in marks]
