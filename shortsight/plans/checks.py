@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortsight.functions.labels import (
@@ -22,13 +22,17 @@ from shortsight.functions.labels import (
 from shortsight.functions.labels import TRAFFIC_BUCKETS
 from shortsight.operators.quality import (
     check_accepted_values,
-    check_non_negative,
     check_not_null,
     check_parts_sum,
     check_range,
     check_unique,
 )
 from shortsight.plans import channels, comments, gains, metrics, videos, youtube
+from shortsight.plans.gains import (
+    gains_nonnegative_check,
+    gains_reconcile_check,
+    gains_unique_check,
+)
 from shortsight.session import new_run_folder
 from shortsight.sources import GRAIN_KEYS, LOAD_TIME, TABLES, read_source, validate_source
 
@@ -79,11 +83,6 @@ def mart_not_null_check(marts: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all([check_not_null(marts[m], cols, m) for m, cols in REQUIRED_COLUMNS.items()])
 
 
-def gains_unique_check(observed: DataFrame) -> DataFrame:
-    keys = ["metric_date", "brand_id", "generated_video_id", "platform"]
-    return check_unique(observed, keys)
-
-
 def insights_unique_check(insights: DataFrame) -> DataFrame:
     return check_unique(insights, ["generated_video_id", "metric_date"])
 
@@ -105,36 +104,12 @@ def accepted_values_check(marts: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all([check_accepted_values(marts[m], c, v, m) for m, c, v in ACCEPTED_VALUES])
 
 
-def gains_nonnegative_check(observed: DataFrame) -> DataFrame:
-    return check_non_negative(observed, ["views_gain", "likes_gain", "comments_gain"]).select(
-        "brand_id", "generated_video_id", "platform", "metric_date", "views_gain", "likes_gain",
-        "comments_gain")
-
-
 def engagement_rate_range_check(metrics_df: DataFrame) -> DataFrame:
     return check_range(metrics_df, "engagement_rate", 0.0, 1.0).select(
         "snapshot_date", "brand_id", "channel_type", "video_id", "engagement_count",
         "primary_exposure", "engagement_rate")
 
 
-def gains_reconcile_check(long: DataFrame) -> DataFrame:
-    """Rows before any downward correction whose running gain differs from the
-    lifetime counter (NULL-safe)."""
-    series = ["brand_id", "generated_video_id", "platform", "metric"]
-    w = Window.partitionBy(*series).orderBy(F.col("metric_date").asc())
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = (long.withColumn("cumulative_gain", F.sum("gain").over(running))
-                .withColumn("previous_lifetime_value", F.lag("lifetime_value").over(w)))
-    correction = (F.col("previous_lifetime_value").isNotNull()
-                  & (F.col("lifetime_value") < F.col("previous_lifetime_value")))
-    rows = rows.withColumn("_corrections", F.sum(F.when(correction, 1).otherwise(0)).over(running))
-    bad = rows.where((F.col("_corrections") == 0)
-                     & ~F.col("cumulative_gain").eqNullSafe(F.col("lifetime_value")))
-    return bad.select("brand_id", "generated_video_id", "platform", "metric", "metric_date",
-                      "lifetime_value", "previous_lifetime_value",
-                      F.col("cumulative_gain").cast("long"))
-
-
 def insights_traffic_reconcile_check(insights: DataFrame) -> DataFrame:
     parts = [*TRAFFIC_BUCKETS, "other_views"]
     return check_parts_sum(insights, parts, "source_attributed_views").select(
@@ -167,10 +142,21 @@ def content_type_daily_check(mart: DataFrame) -> DataFrame:
 
 
 def weighted_retention_check(summary: DataFrame, retention: DataFrame) -> DataFrame:
-    """Scorecard values that differ from a recomputation straight from raw retention."""
-    expected = youtube.video_weighted_retention(retention).select(
-        F.col("video_id").alias("_vid"), F.col("avg_retention_pct").alias("expected_retention_pct"),
-        F.col("avg_duration_sec").alias("expected_duration_sec"))
+    """Scorecard values that differ from a recomputation straight from raw retention.
+
+    The means are worked out here from plain sums over days with more than five views,
+    not by the functions that build the scorecard.
+    """
+    def mean(value: str):
+        counted = (F.col("views") > 5) & F.col(value).isNotNull()
+        views = F.col("views").cast("decimal(12,0)")
+        total = F.sum(F.when(counted, F.col(value).cast("decimal(16,6)") * views))
+        return F.round(total.cast("decimal(26,6)")
+                       / F.sum(F.when(counted, views)).cast("decimal(12,0)"), 1).cast("double")
+
+    expected = retention.groupBy(F.col("video_id").alias("_vid")).agg(
+        mean("average_view_percentage").alias("expected_retention_pct"),
+        mean("average_view_duration_seconds").alias("expected_duration_sec"))
     j = summary.join(expected, summary["youtube_video_id"] == expected["_vid"], "inner")
     differs = (~F.col("avg_retention_pct").eqNullSafe(F.col("expected_retention_pct"))
                | ~F.col("avg_duration_sec").eqNullSafe(F.col("expected_duration_sec")))
@@ -240,7 +226,8 @@ class PlannedMarts(Mapping):
             "video_dimension": lambda: videos.video_dimension(r["generated_videos"]),
             "video_daily_metrics": lambda: metrics.daily_metrics(r["video_snapshots"]),
             "video_daily_deltas": lambda: metrics.daily_deltas(self["video_daily_metrics"]),
-            "video_lifecycle": lambda: metrics.lifecycle_rows(self["video_daily_deltas"], r["generated_videos"]),
+            "video_lifecycle": lambda: metrics.video_lifecycle(self["video_daily_metrics"],
+                                                               r["generated_videos"]),
             "channel_daily_growth": lambda: channels.channel_daily_growth(r["channel_subscribers"]),
             "brand_content_type_daily": lambda: channels.brand_content_type_daily(r["yt_content_types"]),
             "youtube_insights_daily": lambda: youtube.youtube_insights_daily(

@@ -8,17 +8,23 @@ day, labelled by baseline and completeness.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortsight.functions.columns import instagram_views, pacific_date, week_start
 from shortsight.functions.labels import PLATFORMS
 from shortsight.operators.dedup import latest_per_key
+from shortsight.operators.quality import check_non_negative, check_unique
 from shortsight.operators.reshape import stack_variants, unpivot_metrics
 from shortsight.operators.series import counter_gains, date_spine, forward_fill, previous_observation
 from shortsight.plans.common import load, write_table
 from shortsight.plans.videos import published_platform_catalog, video_dimension
 
+log = logging.getLogger(__name__)
+
 GAIN_METRICS = ["views", "likes", "comments"]
 LIFETIME = {m: f"lifetime_{m}" for m in GAIN_METRICS}
 SERIES = ["brand_id", "generated_video_id", "platform"]
@@ -150,26 +156,25 @@ def short_daily_gains(catalog: DataFrame, pds: DataFrame, permalinks: DataFrame,
     """Dense daily gains per publication from its publish day to the last collected
     day of its brand and platform (both included).
 
-    Spine rows (one per publication and day) and observation rows are hash
-    partitioned once by platform video and unioned; the union keeps that
-    partitioning, so the per-series window that derives previous observations,
-    gains and labels, and drops spine rows for days that have an observation,
-    runs without a further shuffle and without joining the dense spine.
+    Publications and snapshots are hash partitioned once by platform video. The
+    publications are expanded to one spine row per day only after that, so the dense
+    rows never move. The union of spine and observations keeps the partitioning, and
+    the per-series window that derives previous observations, gains and labels, and
+    drops spine rows for days that have an observation, needs no further shuffle.
     """
     links = permalinks.select("brand_id", "instagram_media_id",
                               F.col("permalink").alias("instagram_permalink"))
     pubs = (catalog.join(bounds, ["brand_id", "platform"], "inner")
                    .join(links, ["brand_id", "instagram_media_id"], "left"))
     values = [*LIFETIME.values(), "effective_at", "stats_source"]
+    pubs = pubs.repartition(*VIDEO_SERIES)
     spine = (date_spine(pubs, "platform_publish_date", "collection_end_date", "metric_date")
              .select(*PUBLICATION_COLUMNS, "metric_date",
                      *[F.lit(None).cast(pds.schema[c].dataType).alias(c) for c in values],
-                     F.lit(False).alias("_has_row"))
-             .repartition(*VIDEO_SERIES))
-    # The publication side joins by shuffle hash, so the observations keep the
-    # platform-video partitioning of the (much larger) snapshot side.
+                     F.lit(False).alias("_has_row")))
+    # A sort-merge join keeps the platform-video partitioning of both sides and can spill.
     observed = (pds.repartition(*VIDEO_SERIES)
-                   .join(pubs.drop("collection_end_date").hint("shuffle_hash"), VIDEO_SERIES, "inner")
+                   .join(pubs.drop("collection_end_date").hint("merge"), VIDEO_SERIES, "inner")
                    .where(F.col("metric_date") >= F.col("platform_publish_date"))
                    .select(*PUBLICATION_COLUMNS, "metric_date", *values, F.lit(True).alias("_has_row")))
     rows = spine.unionByName(observed)
@@ -296,6 +301,49 @@ def unmapped_series_report(pds: DataFrame, catalog: DataFrame) -> DataFrame:
                             F.col("_l.lifetime_views").alias("last_views")))
 
 
+# ---------------------------------------------------------------- checks
+
+def gains_unique_check(observed: DataFrame) -> DataFrame:
+    keys = ["metric_date", "brand_id", "generated_video_id", "platform"]
+    return check_unique(observed, keys)
+
+
+def gains_nonnegative_check(observed: DataFrame) -> DataFrame:
+    return check_non_negative(observed, ["views_gain", "likes_gain", "comments_gain"]).select(
+        "brand_id", "generated_video_id", "platform", "metric_date", "views_gain", "likes_gain",
+        "comments_gain")
+
+
+def gains_reconcile_check(long: DataFrame) -> DataFrame:
+    """Rows before any downward correction whose running gain differs from the
+    lifetime counter (NULL-safe)."""
+    series = ["brand_id", "generated_video_id", "platform", "metric"]
+    w = Window.partitionBy(*series).orderBy(F.col("metric_date").asc())
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (long.withColumn("cumulative_gain", F.sum("gain").over(running))
+                .withColumn("previous_lifetime_value", F.lag("lifetime_value").over(w)))
+    correction = (F.col("previous_lifetime_value").isNotNull()
+                  & (F.col("lifetime_value") < F.col("previous_lifetime_value")))
+    rows = rows.withColumn("_corrections", F.sum(F.when(correction, 1).otherwise(0)).over(running))
+    bad = rows.where((F.col("_corrections") == 0)
+                     & ~F.col("cumulative_gain").eqNullSafe(F.col("lifetime_value")))
+    return bad.select("brand_id", "generated_video_id", "platform", "metric", "metric_date",
+                      "lifetime_value", "previous_lifetime_value",
+                      F.col("cumulative_gain").cast("long"))
+
+
+def warn_of_bad_gains(gains: DataFrame) -> None:
+    """Run the gains checks over a written gains table and log a warning for each that fails."""
+    observed = gains.where("has_snapshot")
+    found = {"repeated keys": gains_unique_check(gains),
+             "negative gains": gains_nonnegative_check(gains),
+             "gains that miss the lifetime counter": gains_reconcile_check(gains_metric_long(observed))}
+    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(fault).alias("fault"), "n")
+              for fault, df in found.items()]
+    for row in reduce(DataFrame.unionByName, counts).where("n > 0").collect():
+        log.warning("daily gains: %d rows with %s", row.n, row.fault)
+
+
 # ---------------------------------------------------------------- jobs
 
 def _catalog_and_pds(spark: SparkSession, source_dir: str):
@@ -312,8 +360,10 @@ def build_short_daily_gains(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_short_daily_gains(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Flagship: builds and writes the dense daily gains table."""
-    return write_table(build_short_daily_gains(spark, source_dir), "short_daily_gains", target)
+    """Builds and writes the dense daily gains table, then checks what was written."""
+    written = write_table(build_short_daily_gains(spark, source_dir), "short_daily_gains", target)
+    warn_of_bad_gains(written)
+    return written
 
 
 def run_observed_daily_gains(spark: SparkSession, source_dir: str) -> DataFrame:

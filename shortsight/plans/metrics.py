@@ -104,6 +104,12 @@ def lifecycle_rows(deltas: DataFrame, videos: DataFrame) -> DataFrame:
                           F.col("views").alias("daily_views"), "brand_id"))
 
 
+def video_lifecycle(metrics: DataFrame, videos: DataFrame) -> DataFrame:
+    """The lifecycle from daily metrics; other platforms are left out before any delta is made."""
+    youtube = metrics.where(F.col("channel_type") == F.lit("youtube"))
+    return lifecycle_rows(daily_deltas(youtube), videos)
+
+
 def platform_engagement_daily(metrics: DataFrame) -> DataFrame:
     """Pooled engagement rate per brand, platform and day."""
     rows = metrics.where(F.col("engagement_count").isNotNull() & F.col("primary_exposure").isNotNull())
@@ -193,7 +199,7 @@ def run_video_daily_deltas(spark: SparkSession, source_dir: str, target: str | N
 def run_video_lifecycle(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Builds the YouTube lifecycle by clip age and replaces its table."""
     snaps, videos = load(spark, source_dir, "video_snapshots", "generated_videos")
-    rows = lifecycle_rows(daily_deltas(daily_metrics(snaps)), videos)
+    rows = video_lifecycle(daily_metrics(snaps), videos)
     return write_table(rows, "video_lifecycle", target)
 
 
@@ -205,7 +211,7 @@ def run_video_lifecycle_incremental(spark: SparkSession, source_dir: str,
     snaps, videos = load(spark, source_dir, "video_snapshots", "generated_videos")
     folder = folder or new_run_folder(spark, "video_lifecycle_incremental")
     table = PartitionedTable(spark, f"{folder}/table", "snapshot_date", LIFECYCLE_SCHEMA)
-    rows = lifecycle_rows(daily_deltas(daily_metrics(snaps)), videos)
+    rows = video_lifecycle(daily_metrics(snaps), videos)
     table.replace(rows.where(F.col("snapshot_date") <= F.lit(cutoff)))
     load_lifecycle_incrementally(table, snaps, videos, f"{folder}/staging-1")
     return table.read()
@@ -262,4 +268,4 @@ def run_late_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_lifecycle_age_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean YouTube view change by clip age, per brand."""
     snaps, videos = load(spark, source_dir, "video_snapshots", "generated_videos")
-    return lifecycle_age_curve(lifecycle_rows(daily_deltas(daily_metrics(snaps)), videos))
+    return lifecycle_age_curve(video_lifecycle(daily_metrics(snaps), videos))

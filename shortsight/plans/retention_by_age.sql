@@ -1,9 +1,17 @@
 -- View-weighted retention (views > 5) by days since the planned publish date, per brand.
-WITH clips AS (
+WITH current_versions AS (
+    SELECT * FROM generated_videos WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id
+        ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST, brand_id, source_video_id,
+                 publish_status, primary_publish_platform, youtube_video_id, instagram_media_id,
+                 facebook_video_id, tiktok_video_id, planned_publish_at) = 1
+),
+clips AS (
     SELECT youtube_video_id, brand_id, CAST(planned_publish_at AS DATE) AS publish_date FROM (
         SELECT *, row_number() OVER (PARTITION BY youtube_video_id
                                      ORDER BY updated_at DESC NULLS LAST, created_at DESC NULLS LAST, id ASC) AS rn
-        FROM generated_videos
+        FROM current_versions
         WHERE youtube_video_id IS NOT NULL AND publish_status = 'published' AND planned_publish_at IS NOT NULL
     ) x WHERE rn = 1
 ),

@@ -156,7 +156,7 @@ def run_published_platform_catalog(spark: SparkSession, source_dir: str) -> Data
 
 
 def run_clip_durations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clip length in seconds (plan-entry end minus start, rounded half away from zero"""
+    """Clip length in seconds per current clip version."""
     return clip_durations(load(spark, source_dir, "generated_videos"))
 
 

@@ -226,21 +226,19 @@ def approx_retention_quantiles(retention: DataFrame, accuracy: int = 1000) -> Da
     return agg.select("brand_id", "row_count", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def retention_by_age(retention: DataFrame, videos: DataFrame) -> DataFrame:
+def retention_by_age(retention: DataFrame, dimension: DataFrame) -> DataFrame:
     """View-weighted retention by days since the planned publish date, per brand.
 
     Retention rows join the current published YouTube clip versions by YouTube id
     (one clip per id: the newest version wins), so no day is counted twice.
     The mean uses days with more than five views, exactly rounded to 0.1.
     """
-    clips = (videos.where(F.col("youtube_video_id").isNotNull()
-                          & (F.col("publish_status") == F.lit("published"))
-                          & F.col("planned_publish_at").isNotNull())
-                   .select("youtube_video_id", "brand_id", "planned_publish_at", "updated_at",
-                           "created_at", "id"))
+    clips = dimension.where(F.col("youtube_video_id").isNotNull()
+                            & (F.col("publish_status") == F.lit("published"))
+                            & F.col("planned_publish_at").isNotNull())
     one = latest_per_key(clips, ["youtube_video_id"],
                          [F.col("updated_at").desc_nulls_last(), F.col("created_at").desc_nulls_last(),
-                          F.col("id").asc()], tiebreak=False)
+                          F.col("generated_video_id").asc()], tiebreak=False)
     aged = (retention.join(one.select(F.col("youtube_video_id").alias("video_id"),
                                       F.col("brand_id").alias("clip_brand_id"),
                                       F.to_date("planned_publish_at").alias("publish_date")),
@@ -331,4 +329,4 @@ def run_approx_retention_quantiles(spark: SparkSession, source_dir: str) -> Data
 def run_retention_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
     """View-weighted retention by days since the planned publish date, per brand."""
     retention, videos = load(spark, source_dir, "yt_video_retention", "generated_videos")
-    return retention_by_age(retention, videos)
+    return retention_by_age(retention, video_dimension(videos))

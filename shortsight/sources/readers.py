@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shortsight.sources.schemas import TABLES, schema_of
 
+# Footers that validation reads at a time.
+FOOTER_READERS = 16
+
 
 class SchemaMismatch(ValueError):
     """A stored file does not carry the declared columns and types."""
@@ -16,21 +21,39 @@ def source_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
+def _one_file_per_layout(spark: SparkSession, files: list[str]) -> list[str]:
+    """Of the Parquet ``files``, one for each different set of stored columns and types."""
+    if len(files) < 2:
+        return files
+    jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    no_row_groups = jvm.org.apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def layout(file: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        footer = jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(conf, path, no_row_groups)
+        return footer.getFileMetaData().getSchema().toString()
+
+    with ThreadPoolExecutor(FOOTER_READERS) as readers:
+        return list(dict(zip(readers.map(layout, files), files, strict=True)).values())
+
+
 def validate_source(spark: SparkSession, name: str, location: str) -> None:
-    """Fail when the stored columns or types differ from the declaration.
+    """Fail when the columns or types of any stored file differ from the declaration.
 
-    Only Parquet footers are read, on the driver, so this is cheap at any size.
-    Nullability is not compared: every declared column is nullable.
+    Only Parquet footers are read, several at a time, never rows. Nullability is not
+    compared: every declared column is nullable.
     """
     declared = [(f.name, f.dataType.simpleString()) for f in schema_of(name).fields]
-    stored = [(f.name, f.dataType.simpleString())
-              for f in spark.read.parquet(source_path(location, name)).schema.fields]
-    if declared != stored:
-        missing = sorted(set(declared) - set(stored))
-        extra = sorted(set(stored) - set(declared))
-        raise SchemaMismatch(
-            f"{name}: stored schema differs from the declaration; "
-            f"expected but absent {missing}, present but undeclared {extra}")
+    path = source_path(location, name)
+    files = spark.read.schema(schema_of(name)).parquet(path).inputFiles()
+    for file in _one_file_per_layout(spark, files) or [path]:
+        stored = [(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields]
+        if declared != stored:
+            missing = sorted(set(declared) - set(stored))
+            extra = sorted(set(stored) - set(declared))
+            raise SchemaMismatch(
+                f"{name}: the schema of {file} differs from the declaration; "
+                f"expected but absent {missing}, present but undeclared {extra}")
 
 
 def read_source(spark: SparkSession, name: str, location: str,

@@ -181,7 +181,7 @@ CONTENT_MART_SCHEMA = struct_of([
 
 def run_snapshot_stream_daily_metrics(spark: SparkSession, source_dir: str,
                                       folder: str | None = None) -> DataFrame:
-    """Appends the daily-metrics row of every arriving snapshot row (exactly once:"""
+    """Appends the daily-metrics row of every arriving snapshot row exactly once."""
     folder = folder or new_run_folder(spark, "snapshot_stream_daily_metrics")
     snapshot_stream_daily_metrics(stream_source(spark, "video_snapshots", source_dir),
                                   f"{folder}/sink", f"{folder}/checkpoint")
@@ -190,7 +190,7 @@ def run_snapshot_stream_daily_metrics(spark: SparkSession, source_dir: str,
 
 def run_snapshot_stream_pacific_latest(spark: SparkSession, source_dir: str,
                                        folder: str | None = None) -> DataFrame:
-    """Keeps the latest snapshot per brand, platform, video and Pacific day; rows"""
+    """Keeps the latest snapshot per brand, platform, video and Pacific day."""
     folder = folder or new_run_folder(spark, "snapshot_stream_pacific_latest")
     sink = KeyedLogSink(f"{folder}/sink", ["brand_id", "platform", "platform_video_id", "metric_date"],
                         PDS_SCHEMA)
@@ -201,7 +201,7 @@ def run_snapshot_stream_pacific_latest(spark: SparkSession, source_dir: str,
 
 def run_comment_stream_latest(spark: SparkSession, source_dir: str,
                               folder: str | None = None) -> DataFrame:
-    """Keeps the newest fetch of every comment: latest updated_at, then latest"""
+    """Keeps the newest fetch of every comment."""
     folder = folder or new_run_folder(spark, "comment_stream_latest")
     sink = KeyedLogSink(f"{folder}/sink", ["platform", "comment_id"], schema_of("social_comments"))
     comment_stream_latest(stream_source(spark, "social_comments", source_dir), sink,

@@ -59,3 +59,24 @@ def test_insights_join_reuses_the_aggregation_shuffles(spark, sf001):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # one exchange per aggregation and one for the title lookup; the full outer join adds none
     assert plan.count("Exchange hashpartitioning(snapshot_date") == 2
+
+
+def test_gains_days_are_expanded_after_the_shuffle(spark, sf001):
+    from shortsight.plans import gains
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(gains.build_short_daily_gains(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    above, below = plan.split("Generate explode", 1)
+    assert "Exchange" not in above and "Exchange" in below
+    assert "ShuffledHashJoin" not in plan
+
+
+def test_lifecycle_reads_youtube_rows_only(spark, sf001):
+    from shortsight.plans import metrics
+    from shortsight.sources import read_source
+    snaps, videos = (read_source(spark, n, sf001) for n in ("video_snapshots", "generated_videos"))
+    plan = full_plan(spark, metrics.video_lifecycle(metrics.daily_metrics(snaps), videos))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "video_snapshots" in line]
+    assert scans and all("EqualTo(channel_type,youtube)" in line for line in scans)

@@ -106,8 +106,12 @@ def test_loops_and_quantiles(spark):
 def test_retention_by_age(spark):
     videos = [video(1, youtube_video_id="y1", brand_id="b1", planned_publish_at=ts("2024-01-01 05:00:00")),
               video(2, youtube_video_id="y1", brand_id="b1", planned_publish_at=ts("2024-01-01 05:00:00"),
-                    updated_at=ts("2023-12-01 00:00:00"))]
-    rows = [retention("y1", "2024-01-01", 10, 80), retention("y1", "2024-01-03", 10, 60),
+                    updated_at=ts("2023-12-01 00:00:00")),
+              # the newest version of this clip is not published, so an older one does not count
+              video(3, youtube_video_id="y3", planned_publish_at=ts("2024-01-01 05:00:00")),
+              video(3, youtube_video_id="y3", planned_publish_at=ts("2024-01-01 05:00:00"),
+                    publish_status="failed", updated_at=ts("2024-02-01 00:00:00"))]
+    rows = [retention("y3", "2024-01-02", 10, 70), retention("y1", "2024-01-01", 10, 80), retention("y1", "2024-01-03", 10, 60),
             retention("y1", "2024-01-03", 5, 10), retention("y1", "2023-12-31", 10, 50)]
     src = write_sources(spark, {"generated_videos": videos, "yt_video_retention": rows})
     out = {r["days_since_publish"]: r for r in rows_of(youtube.run_retention_by_age(spark, src))}
