@@ -50,12 +50,17 @@ BLOCK_SCHEMA = """file int, block_start bigint, n_ids int, planes array<binary>,
 
 
 def pieces(texts: pa.Array) -> Words:
-    """Texts cut at blanks and before punctuation that follows a letter, A-Z lower-cased."""
+    """Texts cut at blanks and before punctuation that follows a letter, A-Z lower-cased.
+
+    A capital right before a character beyond ASCII stays: the tokenizer composes letters with
+    their marks before it lower-cases, and some pairs exist as one character only in lower case.
+    """
     data, where = flat_bytes(texts)
     kept, starts = word_mask(data, where, ~_BLANKS)
     starts = np.union1d(starts, np.flatnonzero(marks_after_letters(data)) + 1)
     before = np.cumsum(kept, dtype=np.int64)
-    return number(LOWER[data[kept]], before[starts] - 1, np.searchsorted(starts, where))
+    own = np.where(np.append(data[1:] > 127, False)[:len(data)], data, LOWER[data])
+    return number(own[kept], before[starts] - 1, np.searchsorted(starts, where))
 
 
 @lru_cache(maxsize=2)

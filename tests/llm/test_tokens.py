@@ -8,6 +8,7 @@ from shortsight.llm import byte_bpe, token_files
 
 TEXTS = ["", None, " ", "\n\n  two  lines \r\n", "don't, 'sll I'M, x's. (a)b", "naïve Straße, 日本語 текст",
          "  wide　 blanks  .", "a\x02b \x02 c", "<|endoftext|> 12,345", "é ́x 😀😀 ,😀",
+         "H\u0331 J\u030c T\u0308 W\u030a Y\u030a", "h\u0331 j\u030c t\u0308 w\u030a y\u030a", "ABH\u0301\u0331X",
          "word " * 3000, "a" * 4000, "Same text", "Same text"]
 
 
