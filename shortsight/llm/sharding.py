@@ -12,8 +12,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shortsight.llm.common import read_table, store
+from shortsight.session import new_run_folder
 
 SHARD_BYTES = 64 << 20
 #: Prefix bits looked at beyond those that equal shards would need, and bits added each time
@@ -75,6 +77,8 @@ def assign_shards(df: DataFrame, key: list[str], size: Column, limit: int = SHAR
     directory, widths = build_directory(
         store(marked.select(F.col("_bits").alias("bits"), F.col("_size").alias("bytes")), "shards"),
         limit)
+    # Stored, so that its true size decides whether the rows of df have to be shuffled for it.
+    directory = store(directory, "shards")
     prefixes = F.array(*[F.substring("_bits", 1, width) for width in widths])
     placed = marked.withColumn("_slot", F.explode(prefixes)).join(
         directory.withColumnRenamed("slot", "_slot"), "_slot")
@@ -87,13 +91,30 @@ def assign_shards(df: DataFrame, key: list[str], size: Column, limit: int = SHAR
 
 def write_shards(df: DataFrame, key: list[str], size: Column, folder: str,
                  limit: int = SHARD_BYTES) -> None:
-    """Write ``df`` to ``folder`` with one subfolder per shard."""
+    """Write ``df`` to ``folder`` with one subfolder per shard.
+
+    Rows are brought together by shard, but large shards are written by several tasks.
+    """
     placed = assign_shards(df, key, size, limit).drop("shard_bytes")
-    placed.repartition("shard").write.partitionBy("shard").parquet(folder)
+    placed.hint("rebalance", F.col("shard")).write.partitionBy("shard").parquet(folder)
+
+
+def read_shards(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of all shards in ``folder``, written from a table of ``schema``, with their shard."""
+    own = StructType([f for f in schema if f.name not in ("shard", "shard_bytes")])
+    # As a string, or prefixes such as 01 and 1 would be the same number.
+    stored = spark.read.schema(own.add("shard", "string")).parquet(folder)
+    return stored.withColumn("shard", F.coalesce("shard", F.lit("")))
 
 
 def run_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shard of every document: doc_id, n_bytes, shard, shard_bytes."""
-    sized = read_table(spark, source_dir, "documents").select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return assign_shards(sized, ["doc_id"], F.col("n_bytes"))
+    """Write all documents to shards and list them as read back: doc_id, n_bytes, shard,
+    shard_bytes."""
+    documents = read_table(spark, source_dir, "documents")
+    folder = new_run_folder(spark, "shard-files")
+    write_shards(documents, ["doc_id"], F.octet_length("text"), folder)
+    stored = read_shards(spark, folder, documents.schema).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")
+    # One row per shard of many megabytes: small enough to broadcast at any corpus size.
+    sizes = F.broadcast(stored.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")))
+    return stored.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")
