@@ -13,10 +13,14 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _BLANK = re.compile(r"\s+")
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt "
-                   "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                   "ruby s samp small span strike strong sub sup time tt u var wbr "
+                   # formulas
+                   "math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo "
+                   "mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable "
+                   "mtd mtext mtr mlabeledtr munder munderover none semantics".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page.
-UNSEEN = frozenset("script style noscript template textarea title iframe object svg math canvas "
+UNSEEN = frozenset("script style noscript template textarea title iframe object svg canvas "
                    "audio video".split())
 #: A start tag of the second kind ends an open element of the first within its container.
 _ENDED_BY = {
