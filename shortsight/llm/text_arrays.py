@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -105,26 +104,33 @@ def gather(pool: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarra
 
 
 class TokenCache:
-    """Token ids by piece of text, worked out once per worker process and piece.
+    """Token ids by piece of text, remembered in each worker process.
 
     ``encode`` gets new pieces and returns their ids as bytes of little-endian 32-bit
-    numbers. At most ``most`` pieces are remembered; others are encoded again in each slice.
+    numbers. At most ``most`` pieces are remembered. When half as many have been seen since
+    the last clearing, those not seen since the one before are forgotten, so pieces that
+    recur stay and the many that occur once make room.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], most: int = 400_000):
-        self.encode, self.most, self.known = encode, most, {}
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], most: int = 800_000):
+        self.encode, self.most = encode, most
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def ids(self, found: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and where each text's ids start, with the end added."""
         distinct = found.distinct.to_pylist()
-        own = [self.known.get(piece) for piece in distinct]
-        new = [i for i, ids in enumerate(own) if ids is None]
-        if new:
-            pieces = [distinct[i] for i in new]
-            made = self.encode(pieces)
-            for i, ids in zip(new, made, strict=True):
-                own[i] = ids
-            self.known.update(islice(zip(pieces, made, strict=False), self.most - len(self.known)))
+        own = list(map(self.known.get, distinct))
+        missing = [i for i, ids in enumerate(own) if ids is None]
+        for i in missing:
+            own[i] = self.older.get(distinct[i])
+        new = [i for i in missing if own[i] is None]
+        for i, ids in zip(new, self.encode([distinct[i] for i in new]) if new else [], strict=True):
+            own[i] = ids
+        for i in missing:
+            if len(self.known) >= self.most // 2:
+                self.known, self.older = {}, self.known
+            self.known[distinct[i]] = own[i]
         sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
         pool = np.frombuffer(b"".join(own), "<i4")
         length = sizes[found.codes]

@@ -40,6 +40,7 @@ BLOCK_IDS = 1 << 16
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 FILE_TEXT_BYTES = 64 << 20
+ENCODED_BYTES = 2 << 20  # text that is cut into pieces at a time
 
 _BLANKS = byte_set((9, 10), (13, 13), (32, 32))
 _MARK = "\x02"  # stands between pieces that are encoded together
@@ -57,7 +58,10 @@ def pieces(texts: pa.Array) -> Words:
     """
     data, where = flat_bytes(texts)
     kept, starts = word_mask(data, where, ~_BLANKS)
-    starts = np.union1d(starts, np.flatnonzero(marks_after_letters(data)) + 1)
+    first = np.zeros(len(data), bool)
+    first[starts] = True
+    first[1:] |= marks_after_letters(data)
+    starts = np.flatnonzero(first)
     before = np.cumsum(kept, dtype=np.int64)
     own = np.where(np.append(data[1:] > 127, False)[:len(data)], data, LOWER[data])
     return number(own[kept], before[starts] - 1, np.searchsorted(starts, where))
@@ -142,7 +146,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                 [pa.array([c], t) for c, t in zip(cells, _BLOCK_TYPES, strict=True)], _BLOCK_NAMES)
 
         for batch in batches:
-            for first, texts in _numbered(slices(batch.column("text"))):
+            for first, texts in _numbered(slices(batch.column("text"), ENCODED_BYTES)):
                 own, starts = cache.ids(pieces(texts))
                 # Every document gets its end id behind its own ids.
                 own = np.insert(own.astype("<u4"), starts[1:], end_id)

@@ -50,3 +50,15 @@ def test_token_files_give_back_every_id_in_order(spark, tmp_path):
 def test_planes_hold_any_id():
     ids = np.array([0, 1, 2**31, 2**32 - 1, 7], "<u4")
     assert (token_files.unpack_block(token_files.pack_block(ids), 5) == ids).all()
+
+
+def test_forgotten_pieces_are_encoded_again():
+    import pyarrow as pa
+
+    from shortsight.llm.text_arrays import TokenCache, byte_set, words
+
+    cache = TokenCache(lambda pieces: [np.frombuffer(p, np.uint8).astype("<i4").tobytes() for p in pieces], most=4)
+    for text in ("a bc a d", "e f g h i j a", "a bc d e f", ""):
+        ids, rows = cache.ids(words(pa.array([text, None]), ~byte_set((32, 32))))
+        assert bytes(ids.tolist()).decode() == text.replace(" ", "") and rows.tolist()[-1] == len(ids)
+        assert len(cache.known) + len(cache.older) <= 4
