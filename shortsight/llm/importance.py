@@ -23,6 +23,8 @@ BUCKET_BITS = 16
 BUCKETS = (1 << BUCKET_BITS) + 2  # the last two: a word that differs from, or repeats, the one before
 #: Labelled documents used at most; half of them make the target model, half set the cutoff.
 LABELLED_DOCUMENTS = 20_000
+#: Text whose n-grams are held at a time; their arrays take about 40 times as much memory.
+NGRAM_SLICE_BYTES = 1 << 20
 #: Counts per bucket with which the target model starts, dealt like the raw ones.
 PRIOR = 10.0
 #: N-grams of neutral weight added to each text, so that short ones need stronger evidence.
@@ -40,14 +42,16 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all n-grams of ``texts`` and the text that each comes from."""
     data, where = flat_bytes(texts)
     hashed = window_hashes(_DIGITS_ALIKE[data], NGRAM_BYTES) >> np.uint64(64 - BUCKET_BITS)
-    owner = np.repeat(np.arange(len(texts)), np.diff(where))[:len(hashed)]
-    inside = np.arange(len(hashed)) + NGRAM_BYTES <= where[owner + 1]
+    hashed = hashed.astype(np.int32)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(where))
+    inside = owner[:len(hashed)] == owner[NGRAM_BYTES - 1:]
+    owner = owner[:len(hashed)]
     found = words(texts, _VISIBLE)
-    repeats = np.zeros(len(found.codes), np.int64)
+    repeats = np.zeros(len(found.codes), np.int32)
     repeats[1:] = found.codes[1:] == found.codes[:-1]
     repeats[found.rows[:-1][found.rows[:-1] < len(repeats)]] = 0
-    return (np.concatenate([hashed[inside].astype(np.int64), (1 << BUCKET_BITS) + repeats]),
-            np.concatenate([owner[inside], np.repeat(np.arange(len(texts)), np.diff(found.rows))]))
+    return (np.concatenate([hashed[inside], (1 << BUCKET_BITS) + repeats]),
+            np.concatenate([owner[inside], np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(found.rows))]))
 
 
 def log_ratios(documents: DataFrame) -> np.ndarray:
@@ -57,7 +61,7 @@ def log_ratios(documents: DataFrame) -> np.ndarray:
         for batch in batches:
             target = batch.column("is_target").to_numpy(zero_copy_only=False)
             first = 0
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), NGRAM_SLICE_BYTES):
                 buckets, owner = _ngrams(part)
                 held[0] += np.bincount(buckets, minlength=BUCKETS)
                 held[1] += np.bincount(buckets[target[first + owner]], minlength=BUCKETS)
@@ -84,7 +88,7 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     def weigh(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             out = [np.zeros(0)]
-            for part in slices(texts):
+            for part in slices(texts, NGRAM_SLICE_BYTES):
                 buckets, owner = _ngrams(part)
                 total = np.bincount(owner, ratios[buckets], minlength=len(part))
                 out.append(total / (np.bincount(owner, minlength=len(part)) + NEUTRAL_NGRAMS))
@@ -169,5 +173,7 @@ def run_importance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def select_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The selected rows of ``documents``, with their own columns."""
-    own = documents.select("doc_id", "text", F.struct(*documents.columns).alias("_own"))
-    return resample(own, labels).where("selected").select("_own.*")
+    aside = {name: f"_own_{name}" for name in ("log_weight", "selected") if name in documents.columns}
+    drawn = resample(documents.withColumnsRenamed(aside), labels).where("selected")
+    return drawn.drop("log_weight", "selected").withColumnsRenamed(
+        {own: name for name, own in aside.items()}).select(*documents.columns)
