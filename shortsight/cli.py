@@ -12,11 +12,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortsight.plans import build, channels, checks, comments, gains, metrics, videos, youtube
+from shortsight.plans import (
+    brand_report,
+    build,
+    changes,
+    channels,
+    checks,
+    clip_age,
+    comments,
+    gains,
+    metrics,
+    videos,
+    youtube,
+)
 from shortsight.session import build_session
 from shortsight.streaming import jobs as streaming_jobs
 
-_MODULES = (videos, metrics, gains, youtube, channels, comments, checks, build, streaming_jobs)
+_MODULES = (videos, metrics, gains, clip_age, youtube, channels, comments, checks, build, changes, brand_report,
+            streaming_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -48,13 +48,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[
 def latest_with_count(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
                       tiebreak: Sequence[str] = (), value_out: str | None = None,
                       count_out: str = "row_count") -> DataFrame:
-    """Per key: ``value`` on the row with the greatest ``order_by`` (NULL orders
-    lowest), even if that value is NULL, and the number of rows.
+    """Per key: ``value`` on the row with the greatest ``order_by`` (NULL counts as the
+    latest), even if that value is NULL, and the number of rows.
 
     A single aggregation with map-side combine; a hot key costs one partial row
     per map task.
     """
-    ordering = F.struct(F.col(order_by), *[F.col(c) for c in tiebreak])
+    ordering = F.struct(F.col(order_by).isNull(), F.col(order_by), *[F.col(c) for c in tiebreak])
     picked = F.max(F.struct(ordering.alias("o"), F.col(value).alias("v")))
     return (df.groupBy(*keys)
               .agg(picked.alias("_latest"), F.count(F.lit(1)).alias(count_out))

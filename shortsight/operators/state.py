@@ -67,7 +67,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(where)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def stored_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
     """The table at ``path``; None when its last full write never ended or there was none."""
     if not _exists(spark, f"{path}/_SUCCESS"):
         return None
@@ -85,7 +85,7 @@ class PartitionedTable:
         self.schema = schema
 
     def read(self) -> DataFrame | None:
-        df = _read_or_none(self.spark, self.path, self.schema)
+        df = stored_table(self.spark, self.path, self.schema)
         return None if df is None else df.select(*self.schema.fieldNames())
 
     def _balanced(self, df: DataFrame) -> DataFrame:
@@ -111,14 +111,37 @@ class PartitionedTable:
         if current is None:
             self.replace(batch)
             return
+        # Stored once: its dates, keys and rows are all read from there.
+        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{staging}-batch")
+        batch = self.spark.read.schema(self.schema).parquet(f"{staging}-batch")
         dates = [r[0] for r in batch.select(self.partition_col).distinct().collect()]
-        touched_filter = _in_values(F.col(self.partition_col), dates)
+        touched_filter = in_values(F.col(self.partition_col), dates)
         if touched_filter is None:
             return
         merged = upsert_by_key(current.where(touched_filter), batch, keys)
         merged.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staging)
         self.recover(staging)
 
+    def replace_partitions(self, rows: DataFrame, values: Sequence, staging: str) -> None:
+        """Makes the partitions named by ``values`` hold exactly their rows of ``rows``.
+
+        Other partitions stay as stored. Like an upsert, a call that stops half-way is
+        finished by ``recover``.
+        """
+        wanted = in_values(F.col(self.partition_col), values)
+        if wanted is None:
+            return
+        rows = rows.select(*self.schema.fieldNames())
+        rows.where(wanted).write.mode("overwrite").parquet(staging)
+        staged = self.spark.read.schema(self.schema).parquet(staging)
+        filled = {r[0] for r in staged.select(self.partition_col).distinct().collect()}
+        if filled < set(values):
+            # Overwriting can't empty a partition, so the whole table is written anew from a copy.
+            kept = self.read().where(~F.coalesce(wanted, F.lit(False))).unionByName(staged)
+            kept.write.mode("overwrite").parquet(f"{staging}-whole")
+            self.replace(self.spark.read.schema(self.schema).parquet(f"{staging}-whole"))
+        self.recover(staging)
+
     def recover(self, staging: str) -> None:
         """Writes a complete staged copy into the table and empties it.
 
@@ -126,7 +149,7 @@ class PartitionedTable:
         replaced partitions may have stored a later day but not an earlier one, and
         the staged copy still holds both. Writing it twice changes nothing.
         """
-        staged = _read_or_none(self.spark, staging, self.schema)
+        staged = stored_table(self.spark, staging, self.schema)
         if staged is None or staged.isEmpty():
             return
         (self._balanced(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -134,7 +157,7 @@ class PartitionedTable:
         self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(staging)
 
 
-def _in_values(col: Column, values: list) -> Column | None:
+def in_values(col: Column, values: list) -> Column | None:
     """``col IN values`` with NULL matching NULL; None for an empty list."""
     non_null = [v for v in values if v is not None]
     cond = col.isin(non_null) if non_null else None
@@ -158,7 +181,7 @@ class HistoryTable:
         self.schema = schema
 
     def current_run(self) -> int | None:
-        m = _read_or_none(self.spark, f"{self.path}/_manifest")
+        m = stored_table(self.spark, f"{self.path}/_manifest")
         return None if m is None else m.agg(F.max("run")).first()[0]
 
     def read_open(self) -> DataFrame | None:

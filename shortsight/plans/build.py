@@ -8,6 +8,7 @@ idempotent, so a build stopped at any point is simply started again.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,10 +24,9 @@ def default_state_dir(spark: SparkSession, source_dir: str) -> str:
     return f"{storage_root(spark)}/shortsight/hourly/{tag}"
 
 
-def hourly_build(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Runs one build and returns (check_name, failing_rows, passed) per check."""
-    state = state_dir or default_state_dir(spark, source_dir)
-    raw = {n: read_source(spark, n, source_dir, validate=True) for n in TABLES}
+def build_marts(raw: Mapping[str, DataFrame], state: str) -> dict[str, DataFrame]:
+    """Takes the history snapshot and brings every mart below ``state`` up to date with the raw tables."""
+    spark = raw["generated_videos"].sparkSession
 
     # 1. the clip history snapshot comes first
     videos.history_versions(f"{state}/history", raw["generated_videos"])
@@ -49,7 +49,7 @@ def hourly_build(spark: SparkSession, source_dir: str, state_dir: str | None = N
     catalog = videos.published_platform_catalog(dim)
     pds = table("pacific_daily_snapshots", gains.pacific_daily_snapshots(raw["video_snapshots"]))
     observed = table("observed_daily_gains", gains.observed_daily_gains(catalog, pds))
-    marts = {
+    return {
         "video_dimension": dim,
         "video_daily_metrics": met,
         "video_daily_deltas": deltas,
@@ -75,9 +75,16 @@ def hourly_build(spark: SparkSession, source_dir: str, state_dir: str | None = N
         "_observed_daily_gains": observed,
     }
 
-    # 3. every check on the freshly written marts; a failing check does not stop the others
-    found = checks.all_checks(marts, raw["yt_traffic_sources"], raw["yt_video_retention"])
-    return checks.check_report(found)
+
+def hourly_build(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Runs one build and returns (check_name, failing_rows, passed) per check."""
+    raw = {n: read_source(spark, n, source_dir, validate=True) for n in TABLES}
+    return check_marts(build_marts(raw, state_dir or default_state_dir(spark, source_dir)), raw)
+
+
+def check_marts(marts: Mapping[str, DataFrame], raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Every check on freshly written marts."""
+    return checks.check_report(checks.all_checks(marts, raw["yt_traffic_sources"], raw["yt_video_retention"]))
 
 
 def run_hourly_build(spark: SparkSession, source_dir: str) -> DataFrame:

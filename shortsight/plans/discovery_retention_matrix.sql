@@ -40,7 +40,7 @@ ret AS (
 latest AS (
     SELECT video_id, views AS total_views, cnt AS days_with_data FROM (
         SELECT video_id, views, count(*) OVER (PARTITION BY video_id) AS cnt,
-               row_number() OVER (PARTITION BY video_id ORDER BY snapshot_date DESC NULLS LAST,
+               row_number() OVER (PARTITION BY video_id ORDER BY snapshot_date DESC NULLS FIRST,
                                                              views DESC NULLS LAST) AS rn
         FROM video_snapshots WHERE channel_type = 'youtube'
     ) x WHERE rn = 1

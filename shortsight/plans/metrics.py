@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shortsight.functions.columns import add_engagement, instagram_views, safe_ratio
 from shortsight.operators.series import counter_deltas
-from shortsight.operators.state import PartitionedTable, incremental_slice, latest_mark
+from shortsight.operators.state import PartitionedTable, in_values, incremental_slice, latest_mark
 from shortsight.plans.common import load, write_table
 from shortsight.session import new_run_folder
 from shortsight.sources.schemas import struct_of
@@ -170,8 +170,64 @@ def load_lifecycle_incrementally(table: PartitionedTable, snapshots: DataFrame,
     table.upsert(lifecycle_rows(deltas_since(youtube, start), videos), LIFECYCLE_KEY, staging)
 
 
+def drifted_days(stored: DataFrame, source: DataFrame) -> list[dt.date | None]:
+    """Days on which two metrics tables differ, from a row count and two hash sums per day; no row is
+    shuffled. A NULL date is a day too."""
+    def sums(df: DataFrame, sign: int) -> DataFrame:
+        hashes = [F.sum(F.xxhash64(F.lit(seed), *METRIC_COLUMNS).cast("decimal(20,0)") * sign).alias(f"h{seed}")
+                  for seed in (1, 2)]
+        return df.groupBy("snapshot_date").agg(F.sum(F.lit(sign)).alias("rows"), *hashes)
+
+    both = sums(stored, 1).unionByName(sums(source, -1)).groupBy("snapshot_date").agg(
+        *[F.sum(c).alias(c) for c in ("rows", "h1", "h2")])
+    return [r[0] for r in both.where("rows != 0 or h1 != 0 or h2 != 0").select("snapshot_date").collect()]
+
+
+def metrics_drift(stored: DataFrame, source: DataFrame, days: list[dt.date | None]) -> DataFrame:
+    """Per day of ``days`` that differs: its rows on both sides, those the stored table lacks and those
+    only it has. Whole rows are compared and repeats counted."""
+    wanted = in_values(F.col("snapshot_date"), days)
+    if wanted is None:
+        wanted = F.lit(False)
+    tagged = [df.where(wanted).select(*METRIC_COLUMNS, F.lit(own).alias("_stored"), F.lit(1 - own).alias("_source"))
+              for df, own in ((stored, 1), (source, 0))]
+    rows = tagged[0].unionByName(tagged[1]).groupBy(*METRIC_COLUMNS).agg(
+        F.sum("_stored").alias("stored"), F.sum("_source").alias("source"))
+    out = rows.groupBy("snapshot_date").agg(
+        F.sum("stored").alias("stored_rows"), F.sum("source").alias("source_rows"),
+        F.sum(F.greatest(F.col("source") - F.col("stored"), F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(F.col("stored") - F.col("source"), F.lit(0))).alias("surplus_rows"))
+    return out.where("missing_rows > 0 or surplus_rows > 0")
+
+
+def repair_metrics(table: PartitionedTable, snapshots: DataFrame, staging: str) -> DataFrame:
+    """Replaces the days of the stored metrics that differ from a full build, and reports them.
+
+    A repair that stopped is finished first, so running it again loses no day.
+    """
+    table.recover(staging)
+    source = daily_metrics(snapshots)
+    days = drifted_days(table.read(), source)
+    report = write_table(metrics_drift(table.read(), source, days), "daily_metrics_repair")
+    table.replace_partitions(source, days, staging)
+    return report
+
+
 # ---------------------------------------------------------------- jobs
 
+def run_daily_metrics_repair(spark: SparkSession, source_dir: str, cutoff: dt.date = DEFAULT_CUTOFF,
+                             folder: str | None = None) -> DataFrame:
+    """Loads the metrics incrementally, as snapshots arrived by ``cutoff`` and after it, then finds and
+    reloads the days that such loads miss: snapshots that came late for days already passed."""
+    snaps = load(spark, source_dir, "video_snapshots")
+    folder = folder or new_run_folder(spark, "daily_metrics_repair")
+    table = PartitionedTable(spark, f"{folder}/table", "snapshot_date", METRICS_SCHEMA)
+    arrived = F.coalesce(F.to_date("effective_at"), F.col("snapshot_date"))
+    table.replace(daily_metrics(snaps.where(arrived <= F.lit(cutoff))))
+    load_metrics_incrementally(table, snaps, f"{folder}/staging-load")
+    return repair_metrics(table, snaps, f"{folder}/staging-repair")
+
+
 def run_video_daily_metrics(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Full build of the daily metrics table."""
     return write_table(daily_metrics(load(spark, source_dir, "video_snapshots")),

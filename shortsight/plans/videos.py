@@ -3,7 +3,7 @@ publications, plan-entry durations, publish delays and type-2 history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
@@ -135,6 +135,25 @@ def history_versions(history_path: str, videos: DataFrame) -> HistoryTable:
     return table
 
 
+def publish_status_timeline(history: DataFrame) -> DataFrame:
+    """The stays of each clip in a publish status: consecutive versions of its history with the same
+    status (NULL being one) form one stay. Windows hold the versions of one clip."""
+    by_time = Window.partitionBy("id").orderBy("valid_from")
+    changed = ~F.col("publish_status").eqNullSafe(F.lag("publish_status").over(by_time))
+    first = F.row_number().over(by_time) == 1
+    versions = history.select("id", "publish_status", "valid_from", "valid_to",
+                              F.when(first | changed, 1).otherwise(0).alias("_new"))
+    stays = versions.withColumn("stay_number", F.sum("_new").over(by_time).cast("int")).groupBy(
+        "id", "stay_number", "publish_status").agg(
+        F.min("valid_from").alias("entered_at"),
+        F.max(F.struct("valid_from", "valid_to")).getField("valid_to").alias("left_at"))
+    in_order = Window.partitionBy("id").orderBy("stay_number")
+    hours = F.timestamp_diff("MICROSECOND", F.col("entered_at"), F.col("left_at")).cast("double") / 3.6e9
+    return stays.select(F.col("id").alias("generated_video_id"), "stay_number", "publish_status", "entered_at",
+                        "left_at", F.lead("publish_status").over(in_order).alias("next_status"),
+                        hours.alias("hours_in_status"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_video_dimension(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -179,3 +198,8 @@ def run_video_history(spark: SparkSession, source_dir: str, history_path: str |
     history_versions(path, videos)
     table = history_versions(path, videos)
     return table.read()
+
+
+def run_publish_status_timeline(spark: SparkSession, source_dir: str, history_path: str | None = None) -> DataFrame:
+    """Each publish status a clip passed through, when it entered and left, and what came next."""
+    return publish_status_timeline(run_video_history(spark, source_dir, history_path))

@@ -3,7 +3,7 @@ daily insights table and the per-clip scorecard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortsight.functions.columns import round_half_away_tenths, safe_ratio
@@ -212,6 +212,65 @@ def discovery_retention_matrix(summary: DataFrame) -> DataFrame:
         F.avg("avg_retention_pct").cast("double").alias("mean_retention_pct"))
 
 
+REFETCH_DAYS = 30  # most days that one request for analytics covers
+
+
+def analytics_refetch_plan(traffic: DataFrame, retention: DataFrame, window_days: int = REFETCH_DAYS) -> DataFrame:
+    """Date windows in which one analytics feed has views for a clip-day that the other lacks.
+
+    Per brand and lacking feed, days with such a clip-day are joined into runs of consecutive dates, and
+    every run is cut from its first day into windows of ``window_days``. Clip-days are summed to
+    days first, so the ordered part is as short as the calendar.
+    """
+    t = traffic.groupBy(*DAY_VIDEO).agg(F.sum("views").alias("traffic"), F.lit(True).alias("_t"),
+                                        F.max("brand_id").alias("_tb"))
+    r = retention.groupBy(*DAY_VIDEO).agg(F.max("views").alias("retention"), F.lit(True).alias("_r"),
+                                          F.max("brand_id").alias("_rb"))
+    both = t.join(r, DAY_VIDEO, "full").withColumn("_brand", F.greatest("_tb", "_rb"))
+    brands = both.groupBy("video_id").agg(F.max("_brand").alias("brand_id"))
+    feed = (F.when(F.col("_t").isNull() & (F.col("retention") > 0), "traffic")
+             .when(F.col("_r").isNull() & (F.col("traffic") > 0), "retention"))
+    missing = both.select(*DAY_VIDEO, feed.alias("feed"), F.coalesce("retention", "traffic").alias("views")).where(
+        F.col("feed").isNotNull())
+    days = missing.join(brands, "video_id").groupBy("brand_id", "feed", "snapshot_date").agg(
+        F.count("*").alias("clip_days"), F.sum("views").alias("views"))
+    by_day = Window.partitionBy("brand_id", "feed").orderBy("snapshot_date")
+    # Within a run of consecutive dates, date and row number grow alike.
+    run = F.date_sub("snapshot_date", F.row_number().over(by_day))
+    runs = days.withColumn("_run", run)
+    first = F.min("snapshot_date").over(Window.partitionBy("brand_id", "feed", "_run"))
+    return runs.withColumn("_window", F.floor(F.datediff("snapshot_date", first) / window_days)).groupBy(
+        "brand_id", "feed", "_run", "_window").agg(
+        F.min("snapshot_date").alias("window_start"), F.max("snapshot_date").alias("window_end"),
+        F.sum("clip_days").alias("missing_clip_days"), F.sum("views").cast("long").alias("known_views")).drop(
+        "_run", "_window")
+
+
+def retention_by_traffic_source(traffic: DataFrame, retention: DataFrame) -> DataFrame:
+    """Retention and watch time by brand and traffic category, weighted by the category's views.
+
+    A day's retention is shared by all sources of that day; days with five views or fewer are left
+    out. Means are exact before they are rounded.
+    """
+    days = retention.where(F.col("views") > 5).select(
+        *DAY_VIDEO, F.col("brand_id").alias("_brand"), "average_view_percentage", "average_view_duration_seconds")
+    rows = traffic.select(*DAY_VIDEO, "brand_id", F.col("views").alias("source_views"),
+                          traffic_category("traffic_source_type").alias("source_category")).join(days, DAY_VIDEO)
+
+    def sums(value: str) -> list:
+        return [F.sum(F.col(value) * F.col("source_views").cast("decimal(12,0)")),
+                F.sum(F.when(F.col(value).isNotNull(), F.col("source_views")))]
+
+    pct, sec = sums("average_view_percentage"), sums("average_view_duration_seconds")
+    return rows.groupBy(F.coalesce("_brand", "brand_id").alias("brand_id"), "source_category").agg(
+        F.count_distinct("video_id").alias("clips"),
+        F.coalesce(F.sum("source_views"), F.lit(0)).cast("long").alias("source_views"),
+        pct[0].alias("_pn"), pct[1].alias("_pd"), sec[0].alias("_sn"), sec[1].alias("_sd")).select(
+        "brand_id", "source_category", "clips", "source_views",
+        round_half_away_tenths("_pn", "_pd").alias("avg_retention_pct"),
+        round_half_away_tenths("_sn", "_sd").alias("avg_duration_sec"))
+
+
 def approx_retention_quantiles(retention: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 90th percentile of daily view percentage per brand.
 
@@ -330,3 +389,13 @@ def run_retention_by_age(spark: SparkSession, source_dir: str) -> DataFrame:
     """View-weighted retention by days since the planned publish date, per brand."""
     retention, videos = load(spark, source_dir, "yt_video_retention", "generated_videos")
     return retention_by_age(retention, video_dimension(videos))
+
+
+def run_analytics_refetch_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date windows of YouTube analytics to fetch again, per brand and feed."""
+    return analytics_refetch_plan(*load(spark, source_dir, "yt_traffic_sources", "yt_video_retention"))
+
+
+def run_retention_by_traffic_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well clips are watched by where their viewers come from."""
+    return retention_by_traffic_source(*load(spark, source_dir, "yt_traffic_sources", "yt_video_retention"))

@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from shortsight.plans import build, channels, checks, comments, gains, metrics, videos, youtube
+from shortsight.plans import (
+    brand_report,
+    build,
+    changes,
+    channels,
+    checks,
+    clip_age,
+    comments,
+    gains,
+    metrics,
+    videos,
+    youtube,
+)
 from shortsight.streaming import jobs as streaming_jobs
 
-MODULES = (videos, metrics, gains, youtube, channels, comments, checks, build, streaming_jobs)
+MODULES = (videos, metrics, gains, clip_age, youtube, channels, comments, checks, build, changes, brand_report,
+           streaming_jobs)
 
 
 def job(name: str):

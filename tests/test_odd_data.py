@@ -33,6 +33,15 @@ KEYS = {
     "top_gaining_videos_weekly": ["brand_id", "week_start", "position"],
     "comment_thread_depth": ["platform", "comment_id"],
     "hourly_build": ["check_name"],
+    "build_changes": ["mart_name"],
+    "daily_metrics_repair": ["snapshot_date"],
+    "views_forecast": ["generated_video_id", "platform"],
+    "clip_age_benchmark": ["generated_video_id", "platform"],
+    "clip_cohort_retention": ["brand_id", "publish_week", "days_since_publish"],
+    "analytics_refetch_plan": ["brand_id", "feed", "window_start"],
+    "retention_by_traffic_source": ["brand_id", "source_category"],
+    "publish_status_timeline": ["generated_video_id", "stay_number"],
+    "brand_weekly_report": ["brand_id", "week_start"],
 }
 
 
