@@ -19,10 +19,12 @@ _ASIDE = ["aside", "div class=sidebar", "div class=ad", "div class=ads", "div cl
           "div class=related", "div class=share", "div class=newsletter", "div class=widget",
           "div class=popup", "div class=consent", "div class=social", "div class=alert",
           "div class=subscribe", "div class=advertisement", "div role=complementary"]
-_ENDS = ["footer", "div class=footer", "div id=footer", "div class=copyright", "div role=contentinfo"]
+_ENDS = ["footer", "div class=footer", "div id=footer", "div class=copyright", "div role=contentinfo",
+         "div class=bottom", "div id=page-bottom", "div class=legal", "div id=colophon", "p class=copyright"]
 _HEADS = ["header", "div class=header", "div id=header", "div class=masthead", "div role=banner"]
 _COMMENTS = ["section class=comments", "div id=comments", "div class=comment-list", "ol class=comments",
-             "div class=discussion", "div id=disqus-thread", "div class=replies", "div class=responses"]
+             "div class=discussion", "div id=disqus-thread", "div class=replies", "div class=responses",
+             "div class=reactions", "ul class=reactions", "div class=feedback", "div id=reader-comments"]
 
 
 def example_page(seed: int) -> tuple[str, str]:

@@ -6,8 +6,14 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<(/?)([a-zA-Z][^\s/>]*)"
-                    r"((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>", re.DOTALL)
+_OTHER = r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*>"
+#: A tag, whose quoted values may hold ">", or markup without text. Quotes count only behind "=".
+_TOKEN = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|" + _OTHER, re.DOTALL)
+#: The same where quotes no longer pair up: the next ">" ends a tag.
+_BARE_TOKEN = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>|" + _OTHER, re.DOTALL)
+_TAG_START = re.compile("</?[a-zA-Z]")
+#: Elements nested deeper count as part of the one at this depth.
+MOST_DEPTH = 250
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _BLANK = re.compile(r"\s+")
@@ -55,7 +61,8 @@ def read_page(html: str) -> Page:
     page = Page()
     elements, blocks = page.elements, page.blocks
     open_: list[tuple[str, int]] = [("page", 0)]  # tag and element of what is open
-    links = at = 0
+    links = [False]  # whether each of them stands in a link
+    at = 0
 
     def text(piece: str) -> None:
         if piece:
@@ -63,19 +70,36 @@ def read_page(html: str) -> Page:
             blocks[-1].append((owner, unescape(piece)))
             size = len(piece) - piece.count(" ")
             elements[owner].chars += size
-            elements[owner].link_chars += size if links else 0
+            elements[owner].link_chars += size if links[-1] else 0
 
     def end_block() -> None:
         if blocks[-1]:
             blocks.append([])
 
-    while found := _TOKEN.search(html, at):
-        text(html[at:found.start()])
+    def close(first: int) -> None:
+        del open_[first:], links[first:]
+
+    # Nothing is looked for behind the last place where it could end, so each part is read once.
+    last, last_data, token, start = html.rfind(">"), html.rfind("]]>"), _TOKEN, -1
+    while (start := html.find("<", max(at, start + 1))) >= 0:
+        if start > last and not html.startswith("<!--", start):
+            continue
+        if html.startswith("<![CDATA[", start) and start < last_data:
+            end = html.index("]]>", start)
+            text(html[at:start])
+            text(html[start + 9:end])
+            at = end + 3
+            continue
+        found = token.match(html, start)
+        if not found and token is _TOKEN and _TAG_START.match(html, start):
+            token = _BARE_TOKEN
+            found = token.match(html, start)
+        if not found:
+            continue  # a "<" in the text
+        text(html[at:start])
         at = found.end()
         closing, tag, rest = found.group(1), (found.group(2) or "").lower(), found.group(3) or ""
         if not tag:
-            if found.group().startswith("<![CDATA["):
-                text(found.group()[9:-3])
             continue
         inline = tag in INLINE
         if not inline and tag != "br":
@@ -85,30 +109,30 @@ def read_page(html: str) -> Page:
         elif closing:
             for k in range(len(open_) - 1, 0, -1):
                 if open_[k][0] == tag:
-                    del open_[k:]
+                    close(k)
                     break
                 if inline and open_[k][0] not in INLINE:
                     break
         elif tag in UNSEEN:
             if not rest.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
+                end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at, last + 1)
                 at = end.end() if end else len(html)
         else:
             if not inline:
                 for k in range(len(open_) - 1, 0, -1):
                     if tag in _ENDED_BY.get(open_[k][0], ()):
-                        del open_[k:]
+                        close(k)
                         break
                     if open_[k][0] in _CONTAINERS:
                         break
-            if tag not in EMPTY:
+            if tag not in EMPTY and len(open_) < MOST_DEPTH:
                 names = [w.lower() for v in _NAMES.findall(rest) for w in _WORD.findall(v)]
                 owner = open_[-1][1]
                 if names or not inline:
                     elements.append(Element(owner, tag, names))
                     owner = len(elements) - 1
                 open_.append((tag, owner))
-        links = any(t == "a" for t, _ in open_)
+                links.append(links[-1] or tag == "a")
     rest = html[at:]
     text(rest if not re.match(r"</?[a-zA-Z!]", rest[rest.rfind("<"):]) or "<" not in rest
          else rest[:rest.rfind("<")])  # a tag that the end of the page cuts off is no text
