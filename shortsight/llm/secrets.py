@@ -1,11 +1,12 @@
 """Secrets in documents: wide candidate search, then a random forest that drops false alarms.
 
 A candidate is any value that is assigned to a name with a word such as "password" or "key" in
-it, any run of key-like characters with a digit, and any that begins like a known kind of key.
-Most are harmless: checksums, card or order numbers, file names. The forest judges each by its length, the transitions between kinds of
-characters, the share of it that dictionary words cover, where its document comes from and the
-words beside it. It is trained from labelled findings; ``example_findings`` makes a set from
-common formats for users who have none of their own. All steps are DataFrame operations.
+it, the password in a URL, any run of key-like characters with a digit, and any that begins like
+a known kind of key. Most are harmless: checksums, card or order numbers, file names. The forest
+judges each by its length, the transitions between kinds of characters, the share of it that
+dictionary words cover, where its document comes from and the words beside it. It is trained from
+labelled findings; ``example_findings`` makes a set from common formats for users who have none
+of their own. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ _ASSIGNS = r"[=:][=:>]{0,2}\s{0,20}[\"'`]?"
 _ASSIGNED = (rf"(?<=[=:>\s\"'`])(?<={_ASSIGNS})(?<={_SECRET_WORDS}[\w.-]{{0,30}}[\"'`\]\\]{{0,3}}\s{{0,20}}{_ASSIGNS})"
              r"(?:(?<=\")[^\n]+?(?<!\\)(?=\")|(?<=')[^\n]+?(?<!\\)(?=')|(?<=`)[^\n]+?(?=`)|"
              r"(?![=:>\"'`])(?:(?i:bearer|basic) +)?(?:\S*[^\s.,;)\]}\"'`]|\S+))")
-CANDIDATE = (rf"{_ASSIGNED}|(?:(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{{0,200}}[0-9])|"
+#: A URL up to the password in it.
+_URL_USER = r"://[^\s:/@]{0,60}:"
+CANDIDATE = (rf"(?<=:)(?<={_URL_USER})[^\s/@]+(?=@)|{_ASSIGNED}|(?:(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{{0,200}}[0-9])|"
              rf"(?<![A-Za-z0-9])(?={_KEY_PREFIXES}))[A-Za-z0-9+/_-]{{12,}}+={{0,2}}")
 CONTEXT_CHARS = 40
 MASK = "[secret]"
@@ -50,7 +53,7 @@ _TEST_PATHS = r"(?i)(test|example|sample|doc|fixture|mock)"
 
 FEATURES = ["size", "runs", "digit_turns", "case_turns", "digits", "capitals", "symbols",
             "hex_only", "distinct", "covered", "assigned", "quoted", "secret_word",
-            "harmless_word", "test_path", "password_word", "key_prefix", "stand_in", "ascii"]
+            "harmless_word", "test_path", "password_word", "key_prefix", "stand_in", "ascii", "in_url"]
 #: Secrets from this length on are masked inside longer words too.
 LONG_SECRET = 12
 
@@ -116,6 +119,7 @@ def with_features(findings: DataFrame, words: DataFrame) -> DataFrame:
         "key_prefix": flag(text, f"(?<![A-Za-z0-9]){_KEY_PREFIXES}"),
         "stand_in": flag(text, _STAND_INS),
         "ascii": count(text, F.lit("[ -~]")) / size,
+        "in_url": flag(near, f"{_URL_USER}$"),
     }).drop("_kinds", "_covered")
 
 
@@ -150,6 +154,8 @@ def example_findings(spark: SparkSession, n: int = TRAINING_FINDINGS) -> DataFra
                  "long", "Wasser", "ici")
     stand_in = pick(F.xxhash64("id", F.lit(5)), "<password>", "${PASSWORD}", "None", "null", "********", "string",
                     "os.environ[", "must", "the", "your-password", "{{", "getpass()", "is", "a")
+    url = pick(F.xxhash64("id", F.lit(6)), "postgres://admin:", "https://ci-bot:", "redis://:", "mysql://root:",
+               "amqp://guest:", "ftp://anna:")
     letters = F.translate(F.regexp_replace(mixed, "[018]", "q"), "2345679", "hkmprtw")
     kinds = [  # (words before, value, is a secret)
         (assigned, F.concat(short_word, F.left(digits, F.lit(1))), True),
@@ -165,6 +171,13 @@ def example_findings(spark: SparkSession, n: int = TRAINING_FINDINGS) -> DataFra
         (name, F.left(letters, F.lit(20)), True),
         (plain, F.concat(F.lit("AKIA"), F.upper(F.left(letters, F.lit(16)))), True),
         (plain, F.concat(pick(which, "ghp_", "sk_live_", "glpat-", "hf_"), F.left(letters, F.lit(30))), True),
+        (url, F.concat(short_word, F.left(digits, F.pmod(which, F.lit(4)).cast("int"))), True),
+        (url, F.left(mixed, F.pmod(which, F.lit(20)).cast("int") + 4), True),
+        # Names of settings, which a value follows.
+        (plain, F.concat(pick(which, "db", "app", "user", "s"), F.left(digits, F.lit(1)),
+                         pick(F.xxhash64("id", F.lit(7)), "_password_", "_token_", "_secret_", "_api_key_"), word,
+                         pick(which, "=", "", "=")), False),
+        (url, pick(which, "<password>", "${PASSWORD}", "{{", "********", "$PASS"), False),
         (assigned, stand_in, False),
         (name, stand_in, False),
         (talk, prose, False),
