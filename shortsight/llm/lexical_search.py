@@ -31,7 +31,9 @@ from shortsight.session import new_run_folder
 
 RESULTS = 10
 #: Text that one segment of the index covers.
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
+#: Segments in one file. Spark unpacks the rows of a file together, so this bounds what a reader holds.
+FILE_SEGMENTS = 8
 #: Different terms of the queries that are searched in one pass; more take several passes.
 PASS_TERMS = 500_000
 #: Strata that a query looks into before it knows what its results so far are worth.
@@ -124,7 +126,8 @@ def build_index(documents: DataFrame, folder: str, segment_bytes: int = SEGMENT_
                         [_one_list(cell, kind) for cell, kind in zip(row, _COLUMNS.values(), strict=True)],
                         list(_COLUMNS))
 
-    documents.mapInArrow(segments, INDEX_SCHEMA).write.parquet(folder)
+    documents.mapInArrow(segments, INDEX_SCHEMA).write.option(
+        "maxRecordsPerFile", FILE_SEGMENTS).parquet(folder)
 
 
 def _one_list(values: np.ndarray | pa.Array, kind: pa.ListType) -> pa.Array:
