@@ -32,13 +32,14 @@ LONGEST = 5  # words
 TOP = 2000
 #: Phrases in one trie; more candidates take several passes.
 TRIE_PHRASES = 1_000_000
+DIGIT_BITS = 9  # of a word's number, in the lower of its two symbols
 #: Bits of the filter that holds frequent hashes, of fixed size however many there are.
 FILTER_BITS = 28
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 #: Hashes that a task holds before it sums equal ones.
-HELD_HASHES = 1 << 22
+HELD_HASHES = 3 << 20
 #: Phrases that a task remembers, so as not to list them again.
-HELD_PHRASES = 500_000
+HELD_PHRASES = 300_000
 
 _BREAKS = byte_set((10, 13), (33, 33), (44, 44), (46, 46), (58, 59), (63, 63))
 _WORD = ~(_BREAKS | byte_set((9, 9), (32, 32)))
@@ -144,7 +145,7 @@ def _sums(hashes: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def _joined_text(line: Line, at: np.ndarray, length: int) -> pa.Array:
     parts = [line.distinct.take(pa.array(line.codes[at + k])) for k in range(length)]
-    return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.large_string())
+    return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.string())
 
 
 def candidates(documents: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
@@ -176,7 +177,7 @@ def candidates(documents: DataFrame, least: int = LEAST, longest: int = LONGEST)
     shared = spark.sparkContext.broadcast(known)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[tuple[str, str]] = set()
+        seen: set[str] = set()
         for line in _lines(batches):
             parts_ok = None
             names = line.codes.astype(np.int64) * len(line.langs) + line.lang
@@ -191,91 +192,90 @@ def candidates(documents: DataFrame, least: int = LEAST, longest: int = LONGEST)
                 names = np.zeros(len(run), np.int64)
                 names[at] = same
                 at = at[first]
-                found = set(zip(line.langs.take(pa.array(line.lang[at])).to_pylist(),
-                                _joined_text(line, at, k).to_pylist(), strict=True)) - seen
+                langs, texts = line.langs.take(pa.array(line.lang[at])), _joined_text(line, at, k)
+                own = pc.binary_join_element_wise(langs, texts, "\t").to_pylist()
+                new = pa.array([i for i, name in enumerate(own) if name not in seen], pa.int64())
                 # Listing a phrase again does no harm, so what was seen may be forgotten.
                 if len(seen) > HELD_PHRASES:
                     seen.clear()
-                seen |= found
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, pa.string()) for x in (zip(*found, strict=True) if found else ([], []))],
-                    ["lang", "phrase"])
+                seen.update(own)
+                yield pa.RecordBatch.from_arrays([langs.take(new), texts.take(new)], ["lang", "phrase"])
 
     return store(documents.mapInArrow(listed, "lang string, phrase string").distinct(), "phrase-candidates")
 
 
+def _symbols(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The high and low digits of word numbers."""
+    return words >> DIGIT_BITS, words & (1 << DIGIT_BITS) - 1
+
+
 class Trie:
-    """A double-array trie over words. The child of state s by word w is state ``base[s] + w``, if
-    ``check`` of that state is s. Each language has a root of its own."""
-
-    def __init__(self, phrases: list[tuple[str, str]]):
-        symbols: dict[str, int] = {}
-        children: list[dict[int, int]] = []  # by node: word to node
-        self.roots: dict[str, int] = {}
-        ends = []
-
-        def new_node() -> int:
-            children.append({})
-            return len(children) - 1
-
-        for lang, phrase in phrases:
-            if lang not in self.roots:
-                self.roots[lang] = new_node()
-            node = self.roots[lang]
-            for word in phrase.split(" "):
-                own, symbol = children[node], symbols.setdefault(word, len(symbols))
-                if symbol not in own:
-                    own[symbol] = new_node()
-                node = own[symbol]
-            ends.append(node)
-        self.words = pa.array([w.encode() for w in symbols], pa.large_binary())
-        self._place(children, len(symbols))
+    """A double-array trie over the words of ``phrases`` (lang, phrase). The child of state s by symbol
+    c is state ``base[s] + c``, if ``check`` of that state is s. Each language has a root of its own. A
+    word is two symbols, the high and the low digits of its number, so that the children of a
+    state lie close together and the array stays dense."""
+
+    def __init__(self, phrases: pa.Table):
+        self.langs, self.phrases = (pa.concat_arrays([*phrases[c].chunks, pa.array([], pa.string())])
+                                    for c in ("lang", "phrase"))
+        split = pc.split_pattern(self.phrases, " ")
+        first, length = split.offsets.to_numpy(), pc.list_value_length(split).to_numpy()
+        words, roots = split.flatten().dictionary_encode(), self.langs.dictionary_encode()
+        self.words, word = words.dictionary.cast(pa.large_binary()), words.indices.to_numpy()
+
+        # Nodes level by level: a phrase's node is told by that of its first words and the next word.
+        n_roots, n_symbols = len(roots.dictionary), max(len(self.words) >> DIGIT_BITS, (1 << DIGIT_BITS) - 1) + 1
+        node = roots.indices.to_numpy().astype(np.int64)
+        parent, symbol, n = [np.full(n_roots, -1)], [np.zeros(n_roots, np.int64)], n_roots
+        for k in range(length.max(initial=0)):
+            more = np.flatnonzero(length > k)
+            for digits in _symbols(word[first[more] + k]):
+                keys, same = np.unique(node[more] * n_symbols + digits, return_inverse=True)
+                parent.append(keys // n_symbols)
+                symbol.append(keys % n_symbols)
+                node[more] = n + same
+                n += len(keys)
+        state = self._place(np.concatenate(parent), np.concatenate(symbol))
+        self.roots = dict(zip(roots.dictionary.to_pylist(), state[:n_roots].tolist(), strict=True))
         self.phrase_at = np.full(len(self.base), -1)
-        self.phrase_at[self.state[ends]] = np.arange(len(ends))
-        self.langs = pa.array([lang for lang, _ in phrases], pa.string())
-        self.phrases = pa.array([phrase for _, phrase in phrases], pa.string())
-        self.roots = {lang: int(self.state[node]) for lang, node in self.roots.items()}
-        del self.state
-
-    def _place(self, children: list[dict[int, int]], n_words: int) -> None:
-        """Find each node a base at which the places of all its children are free."""
-        n = len(children)
-        used = np.zeros(4 * n + 2 * n_words + 64, bool)
-        used[0] = True  # reached by no word
-        base = np.zeros(n, np.int64)
-        state = np.zeros(n, np.int64)
-        parent = np.full(n, -1)
-        some = sorted((k for k in range(n) if len(children[k]) > 1), key=lambda k: -len(children[k]))
-        free_from, end = 1, 1
-        for node in some:
-            own = np.fromiter(children[node], np.int64)
-            free = free_from + np.flatnonzero(~used[free_from:free_from + 512])[:32]
-            tries = free - own.min()
-            fits = tries[~used[tries[:, None] + own].any(axis=1)] if end - free_from > len(own) else tries[:0]
-            base[node] = fits[0] if len(fits) else end - own.min()
-            places = base[node] + own
-            if places.max() >= len(used) - n_words - 1:
-                used = np.append(used, np.zeros(len(used) + n_words, bool))
+        self.phrase_at[state[node]] = np.arange(len(node))
+
+    def _place(self, parent: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Give each node a base at which the places of all its children are free; return its state."""
+        n, n_roots = len(parent), int((parent < 0).sum())
+        base, state = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        order = np.lexsort((symbol, parent))[n_roots:]  # children side by side, lowest word first
+        families = np.flatnonzero(np.append(True, np.diff(parent[order]) != 0)[:len(order)])
+        size = np.diff(np.append(families, len(order)))
+        used = np.zeros(2 * n + int(symbol.max(initial=0)) + 2, bool)
+        used[0] = True  # reached by no symbol
+        end, own_random = 1, np.random.default_rng(0)
+        large = np.flatnonzero(size > 1)
+        for family in large[np.argsort(-size[large], kind="stable")].tolist():
+            children = order[families[family]:families[family] + size[family]]
+            own = symbol[children] - symbol[children[0]]
+            # The array grows only where it is too full for some random places to do.
+            tries = own_random.integers(1, end + 1, 64)
+            tries = tries[tries + own[-1] < end]
+            fits = tries[~used[tries[:, None] + own].any(axis=1)]
+            places = (fits[0] if len(fits) else end) + own
+            if places[-1] >= len(used):
+                used = np.append(used, np.zeros(len(used) + own[-1], bool))
             used[places] = True
-            end = max(end, int(places.max()) + 1)
-            state[list(children[node].values())] = places
-            parent[list(children[node].values())] = node
-            while used[free_from]:
-                free_from += 1
+            end = max(end, int(places[-1]) + 1)
+            state[children] = places
+            base[parent[children[0]]] = places[0] - symbol[children[0]]
         # A node with one child, and a root, can take any free place.
-        single = [k for k in range(n) if len(children[k]) == 1]
-        only = np.array([next(iter(children[k].items())) for k in single], np.int64).reshape(-1, 2)
-        roots = list(self.roots.values())
-        free = np.flatnonzero(~np.append(used, np.zeros(n, bool)))[:len(single) + len(roots)]
-        state[only[:, 1]] = free[:len(single)]
-        parent[only[:, 1]] = single
-        base[single] = free[:len(single)] - only[:, 0]
-        state[roots] = free[len(single):]
-        size = int(state.max(initial=0)) + 2
-        self.state, self.base, self.check = state, np.zeros(size, np.int64), np.full(size, -1)
+        single = order[families[size == 1]]
+        free = np.flatnonzero(~np.append(used, np.zeros(n, bool)))[:len(single) + n_roots]
+        state[single] = free[:len(single)]
+        base[parent[single]] = free[:len(single)] - symbol[single]
+        state[:n_roots] = free[len(single):]
+        self.base = np.zeros(int(state.max(initial=0)) + 2, np.int64)
+        self.check = np.full(len(self.base), -1)
         self.base[state] = base
-        child = np.flatnonzero(parent >= 0)
-        self.check[state[child]] = state[parent[child]]
+        self.check[state[order]] = state[parent[order]]
+        return state
 
     def count(self, line: Line, longest: int, counts: np.ndarray) -> None:
         """Add to ``counts`` how often each state is reached from any position of ``line``."""
@@ -283,10 +283,12 @@ class Trie:
         roots = np.array([self.roots.get(lang, 0) for lang in line.langs.to_pylist()])
         state, at = roots[line.lang], np.arange(len(word))
         for k in range(longest):
-            symbol = word[at + k]
-            there = np.clip(self.base[state] + symbol, 0, len(self.base) - 1)
-            on = (self.check[there] == state) & (symbol >= 0)
-            state, at = there[on], at[on]
+            known = word[at + k] >= 0
+            state, at = state[known], at[known]
+            for part in (0, 1):
+                there = np.clip(self.base[state] + _symbols(word[at + k])[part], 0, len(self.base) - 1)
+                on = self.check[there] == state
+                state, at = there[on], at[on]
             counts += np.bincount(state, minlength=len(counts))
             more = at + k < len(word) - 1
             more[more] = line.joined[at[more] + k]
@@ -297,18 +299,10 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGE
     """lang, phrase and n of all phrases with ``least`` occurrences or more, counted exactly. A row
     without a phrase has the number of all words of the language."""
     spark = documents.sparkSession
-    found = None
-
-    def passes() -> Iterator[Trie]:
-        held = []
-        for row in candidates(documents, least, longest).toLocalIterator():
-            held.append((row.lang, row.phrase))
-            if len(held) == TRIE_PHRASES:
-                yield Trie(held)
-                held = []
-        yield Trie(held)
-
-    for k, trie in enumerate(passes()):
+    listed = candidates(documents, least, longest)
+    passes, found = listed.count() // TRIE_PHRASES + 1, None
+    for k in range(passes):
+        trie = Trie(listed.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(passes)) == k).toArrow())
         shared = spark.sparkContext.broadcast(trie)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared, totals=k == 0) -> Iterator[pa.RecordBatch]:
