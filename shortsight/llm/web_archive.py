@@ -11,6 +11,7 @@ takes the first capture of all runs and replays only the matches of the run it c
 
 from __future__ import annotations
 
+import gzip
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortsight.llm.common import read_table, store
+from shortsight.llm.common import read_table, shuffles_deleted, store
 from shortsight.session import new_run_folder
 
 ARCHIVE_BYTES = 24 << 20
@@ -70,8 +71,10 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
         key.alias("key"), "first").distinct()
 
     total = rows.agg(F.sum("size")).first()[0] or 0
-    placed = rows.withColumn("key", key).repartition(total // archive_bytes + 1, "key").join(
-        revisits.hint("shuffle_hash"), "key", "left")
+    archives = total // archive_bytes + 1
+    # Both sides are dealt alike, so the join moves no page a second time.
+    placed = rows.withColumn("key", key).repartition(archives, "key").join(
+        revisits.repartition(archives, "key").hint("shuffle_hash"), "key", "left")
     is_revisit = F.col("first").isNotNull()
 
     def line(name: str, *value) -> F.Column:
@@ -94,7 +97,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
         line("Content-Length", (F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size"))).cast("string")),
         F.lit(_END))
     record = F.concat(header, http, F.when(is_revisit, "").otherwise(F.col("html")))
-    placed.select(record.alias("value")).write.option("lineSep", _END * 2).text(folder)
+    with shuffles_deleted(pages.sparkSession):
+        placed.select(record.alias("value")).write.option("lineSep", _END * 2).option("compression", "gzip").text(folder)
 
 
 def url_key(url: str | None) -> str:
@@ -111,7 +115,7 @@ def url_key(url: str | None) -> str:
 
 
 def read_records(content: bytes, archive: str) -> Iterator[dict]:
-    """The captures of one archive, in the order of its records."""
+    """The captures of one unpacked archive, in the order of its records."""
     at, ends = 0, _END.encode() * 2
 
     def fields(start: int, stop: int) -> dict[str, str]:
@@ -188,11 +192,11 @@ def capture_runs(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, content in zip(*(batch.column(c) for c in ("path", "content")), strict=True):
                 archive = path.as_py().rsplit("/", 1)[-1]
-                found = pa.RecordBatch.from_pylist(list(read_records(content.as_py(), archive)), _CAPTURE)
+                found = pa.RecordBatch.from_pylist(list(read_records(gzip.decompress(content.as_py()), archive)), _CAPTURE)
                 order = [k for _, k in sorted(zip(_keys(found), range(len(found)), strict=True))]
                 yield _one_row([], found.take(pa.array(order, pa.int64())))
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
     return files.select("path", "content").mapInArrow(read, f"captures array<struct<{_struct()}>>")
 
 
@@ -251,7 +255,8 @@ def merge_runs(runs: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFra
 
 def capture_index(spark: SparkSession, folder: str, range_captures: int = RANGE_CAPTURES) -> DataFrame:
     """The index of all archives below ``folder``: for each record its URL, time, page, payload size and
-    digest, type, the page it refers to, whether the stored payload has its digest, and where it lies.
+    digest, type, the page it refers to, whether the stored payload has its digest, and where it lies in
+    the unpacked archive.
     Sorted by ``key_range`` and ``place``, the captures of each URL follow one another in time."""
     return merge_runs(store(capture_runs(spark, folder), "capture-runs"), range_captures)
 

@@ -1,5 +1,6 @@
 """Archives of web pages: read back in full, and merged into one index."""
 
+import gzip
 import random
 
 import pytest
@@ -41,7 +42,7 @@ def test_copies_are_written_once_and_odd_pages_survive(spark, tmp_path):
     assert [by_id[k].refers_to for k in (1, 2, 3, 5, None)] == [3, 3, None, None, 4]
     # The index says where each record lies.
     for r in index:
-        content = open(f"{folder}/{r.archive}", "rb").read()[r.record_start:][:r.record_bytes]
+        content = gzip.open(f"{folder}/{r.archive}").read()[r.record_start:][:r.record_bytes]
         assert content.startswith(b"WARC/1.1\r\n") and f"{web_archive._PAGE}{r.page_id or ''}>".encode() in content
         if r.record_type == "response":
             assert content.endswith((dict((a, c) for a, _, c in rows)[r.page_id] or "").encode())
