@@ -23,7 +23,8 @@ def _ages(spark, clips):
 
 def test_forecast_learns_growth_but_nothing_from_later_days(spark):
     start = day("2026-02-01")
-    old = [(k, start - dt.timedelta(40 + k % 9), {1: 10 * k, 3: 30 * k, 5: 50 * k, 7: 70 * k, 30: 140 * k})
+    old = [(k, start - dt.timedelta(40 + k % 9), {
+        1: 10 * k + k % 5, 3: 30 * k + k % 11, 5: 50 * k + k % 7 * 3, 7: 70 * k + k % 3 * 9, 30: 140 * k + k % 13 * k})
            for k in range(1, 90)]
     late = [(500 + k, start - dt.timedelta(20), {7: 100, 30: 10_000_000}) for k in range(50)]  # day 30 is after start
     new = [(900, start, {1: 100, 3: 300, 5: 500, 7: 700}), (901, start, {3: 5}), (902, start, {7: 0, 30: 50})]
@@ -36,8 +37,10 @@ def test_forecast_learns_growth_but_nothing_from_later_days(spark):
     assert 1200 < first[900]["predicted_views_30"] < 1600 and first[902]["predicted_views_30"] >= 0
     second = forecast(old + late + new[:2] + [(902, start, {7: 0, 30: 999_999})])
     # The optimiser sums in the order of the tasks, so the last digits may differ.
-    assert all(math.isclose(second[k]["predicted_views_30"], first[k]["predicted_views_30"], rel_tol=1e-6) for k in first)
-    assert abs(forecast(old[:3] + new)[900]["predicted_views_30"] - 1400) < 10  # too few to fit: median growth
+    for k in first:
+        assert math.isclose(second[k]["predicted_views_30"], first[k]["predicted_views_30"], rel_tol=1e-6, abs_tol=1e-6)
+    # Too few to fit: the median growth, that of the second publication.
+    assert math.isclose(forecast(old[:3] + new)[900]["predicted_views_30"] + 1, 701 * 285 / 159, rel_tol=1e-6)
     assert forecast(new)[900]["predicted_views_30"] is None
 
 
