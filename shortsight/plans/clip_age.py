@@ -66,7 +66,8 @@ def forecast_views(by_age: DataFrame, start: dt.date = FORECAST_FROM) -> DataFra
     else:
         new = new.withColumn("_grown", F.lit(median).cast("double"))
     return new.select("brand_id", "generated_video_id", "platform", "platform_publish_date", "views_7", "views_30",
-                      F.greatest(F.expm1(F.col("_level") + F.col("_grown")), F.lit(0.0)).alias("predicted_views_30"))
+                      F.when(F.col("_grown").isNotNull(), F.greatest(
+                          F.expm1(F.col("_level") + F.col("_grown")), F.lit(0.0))).alias("predicted_views_30"))
 
 
 # ---------------------------------------------------------------- peers of equal age
