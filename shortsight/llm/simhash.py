@@ -25,6 +25,9 @@ SHINGLE_WORDS = 3
 SEED = 42
 SEGMENT_BITS = 2
 
+#: Distinct fingerprints whose cells are listed in one task, about.
+TASK_FINGERPRINTS = 20_000
+
 _WORD_BYTES = ~byte_set((9, 13), (32, 32))
 
 
@@ -91,7 +94,9 @@ def links(fingerprints: DataFrame, job: str = "simhash") -> DataFrame:
 
     Each returned link is such a pair itself. Pairs that other links connect are left out.
     """
-    placed = fingerprints.select("bits", F.explode(_cells(F.col("bits"))).alias("cell"))
+    # Each value grows to dozens of rows, so a task starts with few of them.
+    spread = fingerprints.select("bits").repartition(fingerprints.count() // TASK_FINGERPRINTS + 1, "bits")
+    placed = spread.select("bits", F.explode(_cells(F.col("bits"))).alias("cell"))
     on_cell = Window.partitionBy("cell")
     met = store(placed.withColumn("low", F.min("bits").over(on_cell))
                 .withColumn("high", F.max("bits").over(on_cell))
@@ -113,7 +118,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     """
     marked = store(documents.select(
         "doc_id", fingerprint(F.col("text"), shingle_words).alias("bits")), "simhash")
-    distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first"))
+    distinct = store(marked.groupBy("bits").agg(F.min("doc_id").alias("first")), "simhash")
     groups = components(links(distinct), "simhash").withColumnRenamed("node", "bits")
     rooted = distinct.join(groups, "bits", "left").withColumn(
         "component", F.coalesce("component", "bits"))

@@ -163,7 +163,7 @@ def _rank(group: pa.Table) -> pa.Table:
         same = np.append(False, keys[order[1:]] == keys[order[:-1]])
         found = same | np.append(same[1:], False)
     else:
-        docs = np.concatenate([_expand(r["docs"], n) for r, n in zip(rows, counts, strict=True)])
+        docs = np.concatenate([_expand(r["docs"], n) for r, n in zip(rows, counts, strict=True)]).view(np.int64)
         order = np.argsort(keys)
         fresh = np.append(True, np.diff(keys[order]) != 0)
         least = np.minimum.reduceat(docs[order], np.flatnonzero(fresh))[np.cumsum(fresh) - 1]

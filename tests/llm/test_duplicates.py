@@ -101,6 +101,13 @@ def test_repeated_passages_match_brute_force(spark, empty):
     assert len(got) == len(texts)
 
 
+def test_passages_stay_where_the_signed_id_is_smallest(spark):
+    passage = "".join(chr(97 + k * k % 23) for k in range(80))
+    table = spark.createDataFrame([(k, passage) for k in (3, -7, 0, -2, None)], "doc_id bigint, text string").repartition(5)
+    found = {r.doc_id: len(r.kept) for r in substring_dedup.find_repeats(table).collect()}
+    assert found == {-7: 80, -2: 0, 0: 0, 3: 0, None: 0}
+
+
 def test_cover_has_every_distance():
     cover = substring_dedup.COVER
     assert {(a - b) % substring_dedup.PERIOD for a in cover for b in cover} == set(range(substring_dedup.PERIOD))
