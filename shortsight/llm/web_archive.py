@@ -71,7 +71,8 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
         key.alias("key"), "first").distinct()
 
     total = rows.agg(F.sum("size")).first()[0] or 0
-    archives = total // archive_bytes + 1
+    # With fewer parts than Spark's own shuffles have, the join would move all pages again.
+    archives = max(total // archive_bytes + 1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Both sides are dealt alike, so the join moves no page a second time.
     placed = rows.withColumn("key", key).repartition(archives, "key").join(
         revisits.repartition(archives, "key").hint("shuffle_hash"), "key", "left")
