@@ -161,8 +161,12 @@ def encode(text: Column, path: str, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text column as array<int>; a NULL text has no ids."""
     @F.arrow_udf("array<int>")
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield codec(path, pattern).encode(texts)
+        own = codec(path, pattern)
+        try:
+            for texts in batches:
+                yield own.encode(texts)
+        finally:
+            own.cache.clear()
 
     return ids_of(text)
 
@@ -186,10 +190,13 @@ def round_trip(documents: DataFrame, path: str) -> DataFrame:
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own, names = codec(path, SPLIT_PATTERN), ["token_ids", "decoded"]
-        for texts in batches:
-            parts = [own.encode(part) for part in slices(texts, 4 << 20)] or [own.encode(texts)]
-            yield pa.concat_arrays([pa.StructArray.from_arrays(
-                [ids, own.decode(ids).cast(pa.binary())], names) for ids in parts])
+        try:
+            for texts in batches:
+                for part in slices(texts, 4 << 20):
+                    ids = own.encode(part)
+                    yield pa.StructArray.from_arrays([ids, own.decode(ids).cast(pa.binary())], names)
+        finally:
+            own.cache.clear()
 
     return documents.withColumn("_both", both("text")).withColumns({
         "token_ids": F.col("_both.token_ids"), "decoded": F.col("_both.decoded")}).drop("_both")

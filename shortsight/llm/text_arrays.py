@@ -104,7 +104,7 @@ def gather(pool: np.ndarray, begin: np.ndarray, length: np.ndarray) -> np.ndarra
 
 
 class TokenCache:
-    """Token ids by piece of text, remembered in each worker process.
+    """Token ids by piece of text, remembered until cleared.
 
     ``encode`` gets new pieces and returns their ids as bytes of little-endian 32-bit
     numbers. At most ``most`` pieces are remembered. When half as many have been seen since
@@ -117,6 +117,11 @@ class TokenCache:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
+    def clear(self) -> None:
+        """Forget all pieces and give back free memory, before the worker goes on to other work."""
+        self.known, self.older = {}, {}
+        pa.default_memory_pool().release_unused()
+
     def ids(self, found: Words) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and where each text's ids start, with the end added."""
         distinct = found.distinct.to_pylist()
