@@ -107,6 +107,32 @@ def moderation_summary(feed: DataFrame) -> DataFrame:
         F.count(F.when(F.col("comment_status").isin("deleted", "hidden"), 1)).alias("removed"))
 
 
+def moderation_backlog(feed: DataFrame) -> DataFrame:
+    """Comments nobody has checked yet, with how often the same text and the same commenter were
+    checked and flagged before.
+
+    Texts are the same whatever their case and white space. They are compared by digest, so no text is
+    shuffled; comments without a text or name get a key of their own, which nothing else has.
+    """
+    text = F.lower(F.trim(F.regexp_replace("comment_text", r"(?U)\s+", " ")))
+    own = F.concat_ws(" ", "platform", "comment_id")
+    rows = write_table(feed.select(
+        "platform", "comment_id", "brand_id", "generated_video_id", "comment_status", "moderation_flagged",
+        F.col("moderation_checked_at").isNotNull().alias("checked"),
+        F.coalesce(F.when(text != "", F.sha2(text, 256)), own).alias("text_key"),
+        F.coalesce(F.sha2(F.concat("platform", F.lit("\n"), "commenter_name"), 256), own).alias("commenter_key")),
+        "moderation_backlog-comments")
+    found = rows.where(~F.col("checked") & F.coalesce(~F.col("comment_status").isin("deleted", "hidden"), F.lit(True)))
+    counts = []
+    for what in ("text", "commenter"):
+        names = [f"same_{what}_checked", f"same_{what}_flagged"]
+        past = rows.where("checked").groupBy(f"{what}_key").agg(
+            F.count("*").alias(names[0]), F.count(F.when(F.col("moderation_flagged"), 1)).alias(names[1]))
+        found = found.join(past, f"{what}_key", "left")
+        counts += [F.coalesce(n, F.lit(0)).alias(n) for n in names]
+    return found.select("platform", "comment_id", "brand_id", "generated_video_id", *counts)
+
+
 def comment_daily_activity(feed: DataFrame) -> DataFrame:
     """Comments, replies, distinct commenters, flags and likes per clip, platform and day.
 
@@ -251,6 +277,11 @@ def run_moderation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return moderation_summary(build_feed(spark, source_dir))
 
 
+def run_moderation_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comments that wait for moderation, with earlier decisions on the same text and commenter."""
+    return moderation_backlog(build_feed(spark, source_dir))
+
+
 def run_comment_daily_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Comments, replies, distinct commenters, flags and likes per clip, platform and day."""
     return comment_daily_activity(build_feed(spark, source_dir))

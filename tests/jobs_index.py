@@ -12,13 +12,14 @@ from shortsight.plans import (
     comments,
     gains,
     metrics,
+    timeline,
     videos,
     youtube,
 )
 from shortsight.streaming import jobs as streaming_jobs
 
 MODULES = (videos, metrics, gains, clip_age, youtube, channels, comments, checks, build, changes, brand_report,
-           streaming_jobs)
+           timeline, streaming_jobs)
 
 
 def job(name: str):
