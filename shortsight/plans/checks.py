@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortsight.functions.labels import (
@@ -20,6 +22,7 @@ from shortsight.functions.labels import (
     RETENTION_TIERS,
 )
 from shortsight.functions.labels import TRAFFIC_BUCKETS
+from shortsight.operators.dedup import flag_repeats
 from shortsight.operators.quality import (
     check_accepted_values,
     check_not_null,
@@ -34,7 +37,7 @@ from shortsight.plans.gains import (
     gains_unique_check,
 )
 from shortsight.session import new_run_folder
-from shortsight.sources import GRAIN_KEYS, LOAD_TIME, TABLES, read_source, validate_source
+from shortsight.sources import GRAIN_KEYS, LOAD_TIME, TABLES, publish, read_source, validate_source
 
 # Required (never NULL) columns of each mart.
 REQUIRED_COLUMNS = {
@@ -324,52 +327,52 @@ def source_null_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
-def key_violations(df: DataFrame, name: str, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Summary row and violating rows (incomplete or repeated grain key) of one table."""
-    incomplete = None
-    for k in keys:
-        term = F.col(k).isNull()
-        incomplete = term if incomplete is None else incomplete | term
-    complete = df.where(~incomplete)
-    key_counts = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = key_counts.where(F.col("_n") > 1)
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    measures = ["total_rows", "null_key_rows", "repeated_key_rows", "repeated_keys", "_distinct"]
-
-    def part(frame: DataFrame, **cols) -> DataFrame:
-        return frame.select(F.lit(name).alias("table_name"),
-                            *[cols.get(m, F.lit(None).cast("long")).alias(m) for m in measures])
-
-    parts = _union_all([
-        part(df.agg(F.count(F.lit(1)).alias("t"), F.count(F.when(incomplete, 1)).alias("n")),
-             total_rows=F.col("t"), null_key_rows=F.col("n")),
-        part(repeated.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("r"),
-                          F.count(F.lit(1)).alias("k")),
-             repeated_key_rows=F.col("r"), repeated_keys=F.col("k")),
-        part(distinct_rows.agg(F.count(F.lit(1)).alias("d")), _distinct=F.col("d")),
-    ])
-    summary = (parts.groupBy("table_name").agg(*[F.max(m).alias(m) for m in measures])
-                    .select("table_name", "total_rows", "null_key_rows", "repeated_key_rows",
-                            "repeated_keys",
-                            (F.col("total_rows") - F.col("_distinct")).alias("exact_repeat_rows")))
-    violating = df.where(incomplete).unionByName(
-        complete.join(repeated.select(*keys), keys, "left_semi"))
-    return summary, violating
+def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a table whose grain key is incomplete or repeated. Rows that surely are neither do not move."""
+    incomplete = _incomplete(keys)
+    complete = flag_repeats(df.where(~incomplete), keys).where("_repeats").drop("_repeats")
+    repeated = complete.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    return df.where(incomplete).unionByName(complete.join(repeated.select(*keys), keys, "left_semi"))
+
+
+def _incomplete(keys: list[str]) -> Column:
+    return reduce(or_, [F.col(k).isNull() for k in keys])
+
+
+def violation_summary(df: DataFrame, violating: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """One row that counts a table's rows and, by kind, its ``violating`` ones.
+
+    Rows that repeat exactly repeat their key too, or lack it. They are all among the
+    violating ones, so no other row is compared.
+    """
+    rows = violating.groupBy(*violating.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    by_key = rows.groupBy(*keys).agg(F.sum("_copies").alias("_n"), F.sum(F.col("_copies") - 1).alias("_again"))
+    incomplete = _incomplete(keys)
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast("long")
+
+    found = by_key.agg(total(F.when(incomplete, F.col("_n"))).alias("null_key_rows"),
+                       total(F.when(~incomplete, F.col("_n"))).alias("repeated_key_rows"),
+                       F.count(F.when(~incomplete, 1)).alias("repeated_keys"),
+                       total(F.col("_again")).alias("exact_repeat_rows"))
+    return df.agg(F.count(F.lit(1)).alias("total_rows")).crossJoin(found).select(
+        F.lit(name).alias("table_name"), "total_rows", "null_key_rows", "repeated_key_rows", "repeated_keys",
+        "exact_repeat_rows")
 
 
 def source_key_violations(spark: SparkSession, source_dir: str,
                           quarantine: str | None = None) -> DataFrame:
     """Per raw table: rows with an incomplete or repeated grain key, and exact repeats.
 
-    Violating rows are written to ``quarantine/<table>``.
+    Violating rows are written to ``quarantine/<table>`` and counted there.
     """
     folder = quarantine or new_run_folder(spark, "source_key_violations")
     summaries = []
     for name in TABLES:
         df = read_source(spark, name, source_dir, validate=True)
-        summary, violating = key_violations(df, name, GRAIN_KEYS[name])
-        violating.write.mode("overwrite").parquet(f"{folder}/{name}")
-        summaries.append(summary)
+        violating = publish(key_violations(df, GRAIN_KEYS[name]), f"{folder}/{name}")
+        summaries.append(violation_summary(df, violating, name, GRAIN_KEYS[name]))
     return _union_all(summaries)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 import pytest
-from builders import day, dec, frame
+from builders import day, dec, frame, rows_of, snapshot, write_sources
 from shortsight.plans import checks, gains, metrics
 from shortsight.sources import SchemaMismatch, validate_source
 
@@ -88,3 +88,21 @@ def test_validation_reads_every_part_file(spark, tmp_path):
     rows.drop("permalink").coalesce(1).write.mode("append").parquet(table)
     with pytest.raises(SchemaMismatch, match="permalink"):
         validate_source(spark, "instagram_queue", str(tmp_path))
+
+
+def test_only_rows_that_may_repeat_a_key_are_flagged(spark):
+    from shortsight.operators.dedup import flag_repeats
+    rows = [(i, "single") for i in range(200)] + [(7, "twice"), (7, "twice"), (None, "no id"), (None, "no id")]
+    flagged = flag_repeats(spark.createDataFrame(rows, "id int, name string"), ["id", "name"]).where("_repeats")
+    assert sorted(r["name"] for r in flagged.collect()) == ["no id", "no id", "twice", "twice"]
+
+
+def test_key_violations_count_repeats_with_and_without_a_key(spark, tmp_path):
+    again = snapshot("v1", "2024-01-03 20:00:00", 5)
+    keyless = snapshot(None, "2024-01-03 20:00:00", 5)
+    snaps = [again, again, {**again, "views": 6}, keyless, keyless, snapshot("v2", "2024-01-03 20:00:00", 5)]
+    src = write_sources(spark, {"video_snapshots": snaps})
+    out = {r["table_name"]: r for r in rows_of(checks.source_key_violations(spark, src, str(tmp_path)))}
+    assert list(out["video_snapshots"].values()) == ["video_snapshots", 6, 2, 3, 1, 2]
+    assert list(out["social_comments"].values()) == ["social_comments", 0, 0, 0, 0, 0]
+    assert spark.read.parquet(f"{tmp_path}/video_snapshots").count() == 5
