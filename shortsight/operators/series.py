@@ -5,8 +5,8 @@ by brand alone; after the per-day reduction a series holds at most one row per
 calendar day, so a window partition is bounded by the length of the calendar.
 Operators over raw rows, where exact copies may pile up and one series may hold
 a large share of all rows, first collapse copies into counted rows (combined
-map-side), then window per series and day, bridging days with each day's last
-row, and finally expand the copies again.
+map-side), then window per series and span of days, bridging spans with the last
+row of each, and finally expand the copies again.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortsight.functions.columns import col_of
+from shortsight.operators.dedup import flag_repeats
 
 
 def _window(keys: Sequence[str | Column], order: Sequence[Column]):
@@ -27,15 +28,19 @@ COPIES = "_copies"
 COPY_INDEX = "_copy"
 # Largest array a single row expands through; bigger groups expand in chunks.
 EXPAND_CHUNK = 100_000
+# Days of a series that one window holds.
+DAYS_TOGETHER = 16
 
 
 def collapse_copies(df: DataFrame) -> DataFrame:
     """One row per distinct whole row with its multiplicity in ``_copies``.
 
-    The aggregate combines map-side, so a group of copies, however large, ships
-    one partial row per map task.
+    Rows without a copy stay where they are. The aggregate of the others combines
+    map-side, so a group of copies, however large, ships one partial row per map task.
     """
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+    rows = flag_repeats(df, df.columns)
+    single = rows.where(~F.col("_repeats")).select(*df.columns, F.lit(1).cast("long").alias(COPIES))
+    return single.unionByName(rows.where("_repeats").groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES)))
 
 
 def expand_copies(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
@@ -53,36 +58,48 @@ def expand_copies(df: DataFrame, chunk: int = EXPAND_CHUNK) -> DataFrame:
                     .drop("_chunk", "_i", COPIES))
 
 
-def previous_row_by_day(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                        cols: Sequence[str], prefix: str = "_prev_") -> DataFrame:
+def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """The last row of each series in each span of ``DAYS_TOGETHER`` days, found by an order-preserving
+    ``max`` that combines map-side: the keys, ``_span`` and struct ``_last`` of ``cols``."""
+    # Ascending with NULLs last: an is-NULL flag before each value makes NULL the greatest.
+    ordered = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"o{i}")
+                         for i, c in enumerate(order)])
+    last = F.max(F.struct(ordered.alias("_o"), *[F.col(c) for c in cols])).alias("_last")
+    return df.groupBy(*keys, _span(order[0]).alias("_span")).agg(last).select(
+        *keys, "_span", F.struct(*[F.col(f"_last.{c}").alias(c) for c in cols]).alias("_last"))
+
+
+def _span(day: str) -> Column:
+    return F.floor(F.unix_date(day) / DAYS_TOGETHER)
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
+                 prefix: str = "_prev_", collapse: bool = True) -> DataFrame:
     """Adds ``<prefix><c>`` for every ``c`` in ``cols``: its value on the previous row
     of the series ``keys`` in the order ``order`` (column names, each ascending with
-    NULLs last; the first is a day), and ``_has_prev``.
-
-    Windows run per series *and day*, so a series holding a large share of all
-    rows spreads over as many tasks as it has days. The last row of each day,
-    found by an order-preserving ``max`` that combines map-side, bridges day
-    boundaries through a window over the days of a series, which the calendar
-    bounds. Series and day travel as one struct key, so NULL keys match and the
-    bridge join reuses the window's partitioning.
+    NULLs last; the first is a day), and ``_has_prev``. With ``collapse`` exact copies
+    become one row that counts them in ``_copies``.
+
+    Windows run per series *and span of days*, so a series holding a large share of all
+    rows spreads over many tasks. The last row of each span bridges to the next one
+    through a window over the spans of a series, which the calendar bounds. Only those
+    few rows move again. Series and span travel as one struct key, so NULL keys match
+    and the bridge join reuses the window's partitioning.
     """
-    day, rest = order[0], list(order[1:])
-    sd = F.struct(*[F.col(k) for k in keys], F.col(day))
-    rows = df.withColumn("_sd", sd)
-    w = Window.partitionBy("_sd").orderBy(*[F.col(c).asc_nulls_last() for c in rest])
+    src = collapse_copies(df) if collapse else df
+    others = [c for c in src.columns if c not in keys]
+    rows = src.select(F.struct(*keys, _span(order[0]).alias("_span")).alias("_part"), *others)
+    w = Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_last() for c in order])
     rows = rows.select("*", F.lag(F.lit(1)).over(w).isNull().alias("_first"),
                        *[F.lag(c).over(w).alias(f"_in_{c}") for c in cols])
-    ordered = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"o{i}")
-                         for i, c in enumerate(rest)])
-    last = df.groupBy(*keys, day).agg(F.max(F.struct(ordered.alias("_o"), *[F.col(c) for c in cols]))
-                                      .alias("_last"))
-    w_days = Window.partitionBy(*keys).orderBy(F.col(day).asc_nulls_last())
-    bridge = last.select(F.struct(*[F.col(k) for k in keys], F.col(day)).alias("_sd"),
-                         F.lag("_last").over(w_days).alias("_pl"))
-    joined = rows.join(bridge, "_sd", "left")
+    w_spans = Window.partitionBy(*keys).orderBy(F.col("_span").asc_nulls_last())
+    bridge = last_rows(df, keys, order, cols).select(
+        F.struct(*keys, "_span").alias("_part"), F.lag("_last").over(w_spans).alias("_pl"))
+    joined = rows.join(bridge, "_part", "left")
     first = F.col("_first")
     return joined.select(
-        *df.columns, (~first | F.col("_pl").isNotNull()).alias("_has_prev"),
+        *[F.col(f"_part.{c}").alias(c) if c in keys else F.col(c) for c in src.columns],
+        (~first | F.col("_pl").isNotNull()).alias("_has_prev"),
         *[F.when(first, F.col(f"_pl.{c}")).otherwise(F.col(f"_in_{c}")).alias(f"{prefix}{c}") for c in cols])
 
 
@@ -96,11 +113,10 @@ def counter_deltas(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     the previous distinct row, the others from an equal value.
     """
     cols = df.columns
-    src = collapse_copies(df) if collapse else df
-    prev = previous_row_by_day(src, keys, order, metrics)
+    prev = previous_row(df, keys, order, metrics, collapse=collapse)
     has_prev = F.col("_has_prev")
     out = prev.select(*[F.when(has_prev, F.col(c) - F.col(f"_prev_{c}")).otherwise(F.col(c)).alias(c)
-                        if c in metrics else F.col(c) for c in src.columns],
+                        if c in metrics else F.col(c) for c in (*cols, *([COPIES] if collapse else []))],
                       *[F.col(m).alias(f"_v_{m}") for m in metrics])
     if not collapse:
         return out.select(*cols)
@@ -120,8 +136,7 @@ def reported_or_derived_delta(df: DataFrame, keys: Sequence[str], order: Sequenc
     is an equal copy, so its previous level is its own level.
     """
     cols = df.columns
-    src = collapse_copies(df) if collapse else df
-    out = previous_row_by_day(src, keys, order, [level]).withColumnRenamed(f"_prev_{level}", prev_out)
+    out = previous_row(df, keys, order, [level], collapse=collapse).withColumnRenamed(f"_prev_{level}", prev_out)
     if collapse:
         out = expand_copies(out)
         out = out.withColumn(prev_out, F.when(F.col(COPY_INDEX) > 1, F.col(level)).otherwise(F.col(prev_out)))

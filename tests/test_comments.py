@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from builders import rows_of, ts, video, write_sources
 from shortsight.plans import comments
 
@@ -126,3 +128,14 @@ def test_response_time(spark):
     r = rows_of(comments.run_comment_response_time(spark, src))[0]
     assert (r["generated_video_id"], r["threads"], r["answered_threads"], r["mean_response_minutes"]) == (
         1, 2, 1, 30.0)
+
+
+def test_rows_move_once_to_find_their_match(spark):
+    from shortsight.operators.matching import MatchRule, best_match
+    rows = spark.createDataFrame([(1, "a", "x"), (2, None, "x"), (3, "b", None), (4, None, None)],
+                                 "id int, k1 string, k2 string")
+    clips = spark.createDataFrame([(10, "a", "y"), (11, "c", "x"), (12, "c", "x")], "clip int, c1 string, c2 string")
+    rules = [MatchRule(1, F.lit(True), "k1", "c1"), MatchRule(2, F.lit(True), "k2", "c2")]
+    matched = best_match(rows, clips, rules, [F.col("clip").desc()], ["clip"], keys_from=rows.where("id < 4"))
+    got = {r["id"]: (r["match"] and r["match"]["clip"], r["match_priority"]) for r in matched.collect()}
+    assert got == {1: (10, 1), 2: (12, 2), 3: (None, None), 4: (None, None)}

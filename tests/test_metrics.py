@@ -142,3 +142,16 @@ def test_deltas_since_equal_the_full_build(spark, sf001):
     part = metrics.deltas_since(rows, start)
     assert part.count() == full.count()
     assert part.exceptAll(full).count() == 0 and full.exceptAll(part).count() == 0
+
+
+def test_one_row_per_span_of_days_bridges_a_series(spark):
+    from shortsight.operators.series import DAYS_TOGETHER, last_rows
+    first = dt.date(2024, 1, 1)
+    days = [first + dt.timedelta(days=i) for i in range(4 * DAYS_TOGETHER)]
+    snaps = frame(spark, "video_snapshots", [
+        {"snapshot_date": d, "channel_type": "youtube", "video_id": v, "views": i * i}
+        for v in ("a", None) for i, d in enumerate([*days, None])])
+    assert last_rows(snaps, ["video_id"], ["snapshot_date", "views"], ["views"]).count() <= 2 * 6
+    deltas = metrics.daily_deltas(metrics.daily_metrics(snaps)).where("video_id is null")
+    got = [r["views"] for r in deltas.orderBy(F.col("snapshot_date").asc_nulls_last()).collect()]
+    assert got == [0, *[2 * i - 1 for i in range(1, len(days) + 1)]]
