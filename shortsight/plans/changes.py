@@ -33,22 +33,25 @@ DEFAULT_CUTOFF = dt.datetime(2026, 2, 15, 12)
 
 
 def key_states(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key (NULL being a value) the number of its rows and a sum of their hashes: enough to tell
-    later whether the key's rows changed, without keeping the rows."""
-    rows = F.xxhash64(*sorted(table.columns)).cast("decimal(20,0)")
-    return table.groupBy(*keys).agg(F.count("*").alias("_rows"), F.sum(rows).alias("_hash"))
+    """The key and a hash of every row: enough to tell later whether the key's rows changed, without
+    keeping the rows. Nothing is shuffled."""
+    return table.select(*keys, F.xxhash64(*sorted(table.columns)).alias("_hash"))
 
 
 def key_changes(previous: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that counts the keys of two ``key_states``: previous_keys, current_keys, added_keys,
-    removed_keys, changed_keys."""
+    """One row that counts the keys (NULL being a value) of two ``key_states``: previous_keys, current_keys,
+    added_keys, removed_keys, changed_keys. A key has changed if the number of its rows or the sum of their
+    hashes has."""
     tagged = previous.withColumn("_now", F.lit(0)).unionByName(current.withColumn("_now", F.lit(1)))
-    each = tagged.groupBy(*keys).agg(F.min("_now").alias("first"), F.max("_now").alias("last"),
-                                     (F.count_distinct("_rows", "_hash") > 1).alias("differs"))
-    before, after = F.col("first") == 0, F.col("last") == 1
+    hashes = F.col("_hash").cast("decimal(20,0)")
+    each = tagged.groupBy(*keys).agg(
+        F.count(F.when(F.col("_now") == 0, 1)).alias("_before"), F.count(F.when(F.col("_now") == 1, 1)).alias("_after"),
+        F.sum(F.when(F.col("_now") == 1, hashes).otherwise(-hashes)).alias("_moved"))
+    before, after = F.col("_before") > 0, F.col("_after") > 0
+    differs = (F.col("_before") != F.col("_after")) | (F.col("_moved") != 0)
     return each.agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in {
         "previous_keys": before, "current_keys": after, "added_keys": ~before, "removed_keys": ~after,
-        "changed_keys": before & after & F.col("differs")}.items()])
+        "changed_keys": before & after & differs}.items()])
 
 
 def build_and_record(raw: Mapping[str, DataFrame], state: str, number: int) -> None:

@@ -87,3 +87,14 @@ def test_undated_snapshot_counts_as_the_latest(spark):
                                   ("z", day("2025-01-01"), 3)], "video_id string, snapshot_date date, views int")
     found = latest_with_count(rows, ["video_id"], "snapshot_date", "views", tiebreak=["views"])
     assert {r["video_id"]: (r["views"], r["row_count"]) for r in rows_of(found)} == {"y": (99, 2), "z": (None, 2)}
+
+
+def test_key_changes_see_copies_and_null_keys(spark):
+    def states(rows):
+        return changes.key_states(spark.createDataFrame(rows, "k string, v int"), ["k"])
+
+    old = states([("same", 1), ("same", 2), ("copied", 1), (None, 1), ("gone", 1), ("moved", 1)])
+    assert "Exchange" not in old._jdf.queryExecution().executedPlan().toString()
+    new = states([("same", 2), ("same", 1), ("copied", 1), ("copied", 1), (None, 2), ("new", 1), ("moved", 2)])
+    assert changes.key_changes(old, new, ["k"]).first().asDict() == {
+        "previous_keys": 5, "current_keys": 5, "added_keys": 1, "removed_keys": 1, "changed_keys": 3}
