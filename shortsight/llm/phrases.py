@@ -1,15 +1,19 @@
 """Phrases whose words occur together far more often than by chance, per language.
 
-Four passes over the texts find all phrases of up to ``LONGEST`` words that are frequent enough:
+Five passes over the texts find all phrases of up to ``LONGEST`` words that are frequent enough:
 
 1. words and word pairs are counted by hash;
-2. so are longer phrases, where all their pairs were frequent;
-3. phrases whose hash, and that of all their parts, was frequent are listed: the candidates. Equal
+2. so are phrases of three words, where both their pairs were frequent;
+3. and longer ones, where all their runs of three words were;
+4. phrases whose hash, and that of all their parts, was frequent are listed: the candidates. Equal
    hashes can only add to a count, so no frequent phrase is missed;
-4. candidates are counted exactly. They are broadcast as double-array tries of bounded size. NumPy
+5. candidates are counted exactly. They are broadcast as double-array tries of bounded size. NumPy
    moves the states of all text positions down the trie at once, one word per level, and counts
    the states they reach; the counts of all tasks are summed.
 
+The last two passes put out every frequent phrase once a task. They run in one task per core, so that
+their rows grow with the phrases alone and not also with the number of files.
+
 The rest is plain DataFrame work on the frequent phrases alone.
 """
 
@@ -21,6 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,11 +44,12 @@ TEXT_BYTES = 2 << 20
 #: Hashes that a task holds before it sums equal ones.
 HELD_HASHES = 3 << 20
 #: Phrases that a task remembers, so as not to list them again.
-HELD_PHRASES = 300_000
+HELD_PHRASES = 1_000_000
 
 _BREAKS = byte_set((10, 13), (33, 33), (44, 44), (46, 46), (58, 59), (63, 63))
 _WORD = ~(_BREAKS | byte_set((9, 9), (32, 32)))
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_KEY, _OTHER_KEY = "0123456789123456", "6543219876543210"  # of two unrelated hashes
 _COUNTS = "key bigint, n bigint"
 
 
@@ -64,12 +70,12 @@ class Line:
             ok &= self.joined[k:k + len(ok)]
         return ok
 
-    def hashes(self, longest: int) -> Iterator[np.ndarray]:
+    def hashes(self, longest: int, hash_key: str = _KEY) -> Iterator[np.ndarray]:
         """Of all runs of 1, 2, ... words (and their language), whether in one piece or not."""
         import pandas as pd
 
         def own(values: pa.Array) -> np.ndarray:
-            return pd.util.hash_array(values.to_numpy(zero_copy_only=False), categorize=False)
+            return pd.util.hash_array(values.to_numpy(zero_copy_only=False), hash_key=hash_key, categorize=False)
 
         word = own(self.distinct)[self.codes]
         run = (own(self.langs) * _STEP)[self.lang]
@@ -122,6 +128,12 @@ class HashFilter:
             found &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
         return found
 
+    def among(self, hashes: np.ndarray, ok: np.ndarray) -> np.ndarray:
+        """Which of the ``hashes`` that are ``ok`` are in the set."""
+        found, at = np.zeros(len(ok), bool), np.flatnonzero(ok)
+        found[at] = self.has(hashes[at])
+        return found
+
 
 _SHIFTS = (0, 18, 36)
 
@@ -131,15 +143,19 @@ def _sums(hashes: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
 
     def summed() -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        keys = np.concatenate([*held, np.zeros(0, np.uint64)])
+        held.clear()
+        keys.sort()
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        n = np.diff(first, append=len(keys))
+        return pa.RecordBatch.from_arrays([pa.array(keys[first].view(np.int64)), pa.array(n)], ["key", "n"])
 
     for part in hashes:
         held.append(part)
         size += len(part)
         if size >= HELD_HASHES:
             yield summed()
-            held, size = [], 0
+            size = 0
     yield summed()
 
 
@@ -148,60 +164,73 @@ def _joined_text(line: Line, at: np.ndarray, length: int) -> pa.Array:
     return pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary())).cast(pa.string())
 
 
-def candidates(documents: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
-    """(lang, phrase) of all phrases that may occur ``least`` times: all that do, and few others."""
-    spark = documents.sparkSession
+def _one_task_per_core(documents: DataFrame) -> DataFrame:
+    return documents.coalesce(documents.sparkSession.sparkContext.defaultParallelism)
 
-    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _sums(run[line.starts(k)] for line in _lines(batches)
-                         for k, run in enumerate(line.hashes(min(2, longest)), 1))
 
-    known = HashFilter(documents.mapInArrow(short, _COUNTS), least)
-    if longest > 2:
-        pairs = spark.sparkContext.broadcast(known)
+def frequent_hashes(documents: DataFrame, least: int, longest: int) -> HashFilter:
+    """The hashes of all phrases that occur ``least`` times, and few others."""
+    known = None
+    for shortest, most in ((1, 2), (3, 3), (4, longest)):
+        if shortest > longest:
+            break
+        shorter = documents.sparkSession.sparkContext.broadcast(known)
 
-        def long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def counted(batches: Iterator[pa.RecordBatch], shortest=shortest, most=min(most, longest),
+                    shorter=shorter) -> Iterator[pa.RecordBatch]:
             def runs() -> Iterator[np.ndarray]:
                 for line in _lines(batches):
-                    for k, run in enumerate(line.hashes(longest), 1):
-                        if k == 2:
-                            frequent = pairs.value.has(run) & line.starts(2)
-                            chained = frequent
-                        elif k > 2:
-                            chained = chained[:-1] & frequent[k - 2:]
-                            yield run[chained]
+                    ok = np.ones(len(line.codes) + 1, bool)
+                    for k, run in enumerate(line.hashes(most), 1):
+                        ok = ok[:-1] & ok[1:] & line.starts(k)
+                        if k == shortest - 1:
+                            ok = shorter.value.among(run, ok)
+                        elif k >= shortest:
+                            yield run[ok]
             yield from _sums(runs())
 
-        known.bits |= HashFilter(documents.mapInArrow(long, _COUNTS), least).bits
-        pairs.unpersist()
-    shared = spark.sparkContext.broadcast(known)
+        found = HashFilter(documents.mapInArrow(counted, _COUNTS), least)
+        if known is not None:
+            found.bits |= known.bits
+        known = found
+        shorter.unpersist()
+    return known
+
 
+def listings(documents: DataFrame, known: Broadcast[HashFilter], longest: int) -> DataFrame:
+    """(lang, phrase) of all phrases whose hash, and that of all their parts, is known. Each task lists
+    a phrase once, or again if it met too many others in between."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[str] = set()
+        # Two hashes, 128 bits, tell phrases apart. They are sorted by the first; the last column is an end mark.
+        seen = np.full((2, 1), ~np.uint64(0))
         for line in _lines(batches):
-            parts_ok = None
-            names = line.codes.astype(np.int64) * len(line.langs) + line.lang
-            for k, run in enumerate(line.hashes(longest), 1):
-                ok = shared.value.has(run) & line.starts(k)
-                if k > 1:
-                    ok &= parts_ok[:-1] & parts_ok[1:]
-                    names = names[:-1] * len(line.distinct) + line.codes[k - 1:]
-                parts_ok, at = ok, np.flatnonzero(ok)
-                # Phrases are told apart by their words, not by their hashes.
-                _, first, same = np.unique(names[at], return_index=True, return_inverse=True)
-                names = np.zeros(len(run), np.int64)
-                names[at] = same
+            ok = np.ones(len(line.codes) + 1, bool)
+            both = zip(line.hashes(longest), line.hashes(longest, _OTHER_KEY), strict=True)
+            for k, (run, other) in enumerate(both, 1):
+                ok = known.value.among(run, ok[:-1] & ok[1:] & line.starts(k))
+                at = np.flatnonzero(ok)
+                place = np.searchsorted(seen[0], run[at])
+                new = (seen[0][place] != run[at]) | (seen[1][place] != other[at])
+                at, place = at[new], place[new]
+                names, first = np.unique(np.stack([run[at], other[at]], axis=1), axis=0, return_index=True)
                 at = at[first]
-                langs, texts = line.langs.take(pa.array(line.lang[at])), _joined_text(line, at, k)
-                own = pc.binary_join_element_wise(langs, texts, "\t").to_pylist()
-                new = pa.array([i for i, name in enumerate(own) if name not in seen], pa.int64())
+                seen = np.insert(seen, place[first], names.T, axis=1)
                 # Listing a phrase again does no harm, so what was seen may be forgotten.
-                if len(seen) > HELD_PHRASES:
-                    seen.clear()
-                seen.update(own)
-                yield pa.RecordBatch.from_arrays([langs.take(new), texts.take(new)], ["lang", "phrase"])
+                if seen.shape[1] > HELD_PHRASES:
+                    seen = seen[:, -1:].copy()
+                if len(at):
+                    yield pa.RecordBatch.from_arrays(
+                        [line.langs.take(pa.array(line.lang[at])), _joined_text(line, at, k)], ["lang", "phrase"])
+
+    return _one_task_per_core(documents).mapInArrow(listed, "lang string, phrase string")
 
-    return store(documents.mapInArrow(listed, "lang string, phrase string").distinct(), "phrase-candidates")
+
+def candidates(documents: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
+    """(lang, phrase) of all phrases that may occur ``least`` times: all that do, and few others."""
+    known = documents.sparkSession.sparkContext.broadcast(frequent_hashes(documents, least, longest))
+    found = store(listings(documents, known, longest).distinct(), "phrase-candidates")
+    known.unpersist()
+    return found
 
 
 def _symbols(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -295,6 +324,28 @@ class Trie:
             state, at = state[more], at[more]
 
 
+def task_counts(documents: DataFrame, trie: Broadcast[Trie], longest: int, totals: bool) -> DataFrame:
+    """lang, phrase and n: how often each task meets the phrases of ``trie`` and, on request, any word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = trie.value
+        counts, words = np.zeros(len(own.base), np.int64), {}
+        for line in _lines(batches):
+            own.count(line, longest, counts)
+            for at, n in zip(*np.unique(line.lang, return_counts=True), strict=True):
+                lang = line.langs[at].as_py()
+                words[lang] = words.get(lang, 0) + int(n)
+        some = np.flatnonzero((counts > 0) & (own.phrase_at >= 0))
+        which = pa.array(own.phrase_at[some])
+        names = ["lang", "phrase", "n"]
+        yield pa.RecordBatch.from_arrays([own.langs.take(which), own.phrases.take(which), pa.array(counts[some])], names)
+        if totals:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(words), pa.string()), pa.nulls(len(words), pa.string()),
+                 pa.array(list(words.values()), pa.int64())], names)
+
+    return _one_task_per_core(documents).mapInArrow(count, "lang string, phrase string, n bigint")
+
+
 def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGEST) -> DataFrame:
     """lang, phrase and n of all phrases with ``least`` occurrences or more, counted exactly. A row
     without a phrase has the number of all words of the language."""
@@ -304,26 +355,7 @@ def phrase_counts(documents: DataFrame, least: int = LEAST, longest: int = LONGE
     for k in range(passes):
         trie = Trie(listed.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(passes)) == k).toArrow())
         shared = spark.sparkContext.broadcast(trie)
-
-        def count(batches: Iterator[pa.RecordBatch], shared=shared, totals=k == 0) -> Iterator[pa.RecordBatch]:
-            own = shared.value
-            counts, words = np.zeros(len(own.base), np.int64), {}
-            for line in _lines(batches):
-                own.count(line, longest, counts)
-                for at, n in zip(*np.unique(line.lang, return_counts=True), strict=True):
-                    lang = line.langs[at].as_py()
-                    words[lang] = words.get(lang, 0) + int(n)
-            some = np.flatnonzero((counts > 0) & (own.phrase_at >= 0))
-            which = pa.array(own.phrase_at[some])
-            names = ["lang", "phrase", "n"]
-            yield pa.RecordBatch.from_arrays(
-                [own.langs.take(which), own.phrases.take(which), pa.array(counts[some])], names)
-            if totals:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(words), pa.string()), pa.nulls(len(words), pa.string()),
-                     pa.array(list(words.values()), pa.int64())], names)
-
-        sums = documents.mapInArrow(count, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(
+        sums = task_counts(documents, shared, longest, totals=k == 0).groupBy("lang", "phrase").agg(
             F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull())
         done = store(sums, "phrase-counts")
         shared.unpersist()
@@ -356,7 +388,7 @@ def collocations(documents: DataFrame, least: int = LEAST, longest: int = LONGES
         cut = cut.join(parts.select("lang", F.col("phrase").alias(side), F.col("n").alias(name)), ["lang", side])
     # Products of two counts may pass 64 bits, so they are decimals.
     a, n, left, right = (F.col(c).cast("decimal(17,0)") for c in ("a", "all_words", "l", "r"))
-    cut = cut.join(total, "lang").withColumn("over", a * n * F.lit(1000)).withColumn("under", left * right)
+    cut = cut.join(F.broadcast(total), "lang").withColumn("over", a * n * F.lit(1000)).withColumn("under", left * right)
     cut = cut.withColumn("score", F.expr("over div under"))
     scored = cut.groupBy("lang", "phrase", "a", F.col("all_words").alias("n")).agg(
         F.min(F.struct("score", "k", "l", "r")).alias("cut"))

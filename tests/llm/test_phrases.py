@@ -41,6 +41,19 @@ def test_counts_are_exact_in_many_small_tries(spark, monkeypatch):
     assert phrases.collocations(documents.limit(0)).count() == 0
 
 
+def test_rows_put_out_grow_with_the_phrases_and_not_with_the_partitions(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = [(i, f"the old mill stood by the river {i}", "en") for i in range(40 * cores)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").repartition(8 * cores)
+    known = spark.sparkContext.broadcast(phrases.frequent_hashes(documents, 40, 5))
+    listed = phrases.listings(documents, known, 5)
+    distinct = listed.distinct()
+    assert distinct.count() == len(plain_counts(rows, 40, 5)) - 1
+    assert listed.count() <= cores * distinct.count()
+    trie = spark.sparkContext.broadcast(phrases.Trie(distinct.toArrow()))
+    assert phrases.task_counts(documents, trie, 5, totals=False).count() <= cores * distinct.count()
+
+
 def test_phrases_inside_longer_ones_are_dropped(spark):
     rows = [(i, "new york city is big, new york is old. see york", "en") for i in range(10)]
     documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").selectExpr("*", "1 as score")
